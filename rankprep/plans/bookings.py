@@ -222,8 +222,8 @@ WITH h AS (SELECT vcid, vhid, confirmed_nights,
 s AS (SELECT vcid, least(quantile_cont(x, 0.75) + 1.5 * (quantile_cont(x, 0.75) - quantile_cont(x, 0.25)),
                          max(x)) AS cap
       FROM h GROUP BY vcid)
-SELECT vcid, vhid, confirmed_nights, least(x, cap) AS nights_log2,
-       CASE WHEN cap <> 0 THEN least(x, cap) / cap END AS nights_norm
+SELECT vcid, vhid, confirmed_nights, CASE WHEN x IS NOT NULL THEN least(x, cap) END AS nights_log2,
+       CASE WHEN cap <> 0 AND x IS NOT NULL THEN least(x, cap) / cap END AS nights_norm
 FROM h JOIN s USING (vcid)
 """
 

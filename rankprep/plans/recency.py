@@ -188,7 +188,7 @@ WITH v AS (SELECT vcid, vhid,
 x AS (SELECT *, CASE WHEN weighted_nights + 1 > 0 THEN log2(weighted_nights + 1) END AS x FROM v),
 s AS (SELECT vcid, least(quantile_cont(x, 0.75) + 1.5 * (quantile_cont(x, 0.75) - quantile_cont(x, 0.25)),
                          max(x)) AS cap FROM x GROUP BY vcid)
-SELECT vcid, vhid, weighted_nights, least(x, cap) AS score_log2,
-       CASE WHEN cap <> 0 THEN least(x, cap) / cap END AS score_norm
+SELECT vcid, vhid, weighted_nights, CASE WHEN x IS NOT NULL THEN least(x, cap) END AS score_log2,
+       CASE WHEN cap <> 0 AND x IS NOT NULL THEN least(x, cap) / cap END AS score_norm
 FROM x JOIN s USING (vcid)
 """
