@@ -70,8 +70,9 @@ DETAIL_COLUMNS = ["view_id", "detailTime", "vcid", "flavour", "checkIn", "checkO
                   "userId", "email", "trackingId", "vhid"]
 
 
-def detail_rows(detail_log: DataFrame, scope: Scope = ALL, offset: str = LOCAL_OFFSET) -> DataFrame:
-    """Flat detail views in scope (copies included), ids as decimal text."""
+def detail_rows(detail_log: DataFrame, scope: Scope = ALL, offset: str = LOCAL_OFFSET,
+                keep_day: bool = False) -> DataFrame:
+    """Flat detail views in scope (copies included), ids as decimal text; ``day`` kept on request."""
     df = filter_day_range(detail_log, scope)
     df = filter_city(df, "detailsDataLog.cityId", scope.city)
     df = filter_tracked(df, "detailsDataLog.trackingID")
@@ -88,12 +89,14 @@ def detail_rows(detail_log: DataFrame, scope: Scope = ALL, offset: str = LOCAL_O
         d["email"].alias("email"),
         d["trackingID"].alias("trackingId"),
         d["hotelId"].cast("string").alias("vhid"),
+        *([F.col("day")] if keep_day else []),
     )
 
 
-def extract_details(detail_log: DataFrame, scope: Scope = ALL, offset: str = LOCAL_OFFSET) -> DataFrame:
+def extract_details(detail_log: DataFrame, scope: Scope = ALL, offset: str = LOCAL_OFFSET,
+                    keep_day: bool = False) -> DataFrame:
     """The flat details table: one row per ``view_id``."""
-    return detail_rows(detail_log, scope, offset).dropDuplicates(["view_id"])
+    return detail_rows(detail_log, scope, offset, keep_day).dropDuplicates(["view_id"])
 
 
 BOOKING_COLUMNS = ["bookingid", "bookingTime", "vcid", "vhid", "flavour", "checkin", "checkout",
@@ -112,8 +115,8 @@ def scoped_bookings(bookings: DataFrame, scope: Scope = ALL) -> DataFrame:
     return df.dropDuplicates(["bookingid"])
 
 
-def conform_booking_ids(bookings: DataFrame) -> DataFrame:
-    """Booking columns under the names and types the other extracts use."""
+def conform_booking_ids(bookings: DataFrame, keep_month: bool = False) -> DataFrame:
+    """Booking columns under the names and types the other extracts use; ``month`` kept on request."""
     return bookings.select(
         F.col("bookingid"),
         F.col("bookingdate").alias("bookingTime"),
@@ -124,6 +127,7 @@ def conform_booking_ids(bookings: DataFrame) -> DataFrame:
         "email",
         F.col("tid").alias("trackingId"),
         "status", "paymode",
+        *([F.col("month")] if keep_month else []),
     )
 
 
