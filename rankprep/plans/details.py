@@ -26,12 +26,18 @@ def hotel_detail_views(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.countDistinct(F.to_date("detailTime")).alias("days")))
 
 
-def approx_hotel_viewers(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Per city and hotel: exact views and estimated distinct visitors (HyperLogLog++ sketches)."""
+def _sketch_key(col: str) -> F.Column:
+    """The value behind a fixed prefix: sketches skip empty strings, which are visitors here."""
+    return F.concat(F.lit("v:"), F.col(col))
+
+
+def approx_hotel_viewers(spark: SparkSession, tables_dir: str, lg_k: int = 14) -> DataFrame:
+    """Per city and hotel: exact views and estimated distinct visitors from mergeable
+    HyperLogLog sketches (exact list mode for small groups)."""
     return (details(spark, tables_dir)
             .groupBy("vcid", "vhid")
             .agg(F.count(F.lit(1)).alias("views"),
-                 F.approx_count_distinct("trackingId", rsd).cast("double").alias("viewers_est")))
+                 F.hll_sketch_estimate(F.hll_sketch_agg(_sketch_key("trackingId"), lg_k)).cast("double").alias("viewers_est")))
 
 
 def detail_log_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

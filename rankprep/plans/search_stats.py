@@ -76,6 +76,11 @@ def hotel_rank_position(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.sum(F.when(F.col("pid") == 0, 1).otherwise(0)).cast("bigint").alias("first_page")))
 
 
+def _sketch_key(col: str) -> F.Column:
+    """The value behind a fixed prefix: sketches skip empty strings, which are visitors here."""
+    return F.concat(F.lit("v:"), F.col(col))
+
+
 def approx_top_hotel_impressions(spark: SparkSession, tables_dir: str, top: int = TOP_SHOWN) -> DataFrame:
     """Up to ``top`` most shown hotels per city with their impressions.
 
@@ -148,12 +153,17 @@ def city_daily_search_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.sum(F.size("ranks")).cast("bigint").alias("impressions")))
 
 
-def approx_city_searchers(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Per city and day: exact searches and estimated distinct visitors (HyperLogLog++)."""
+def approx_city_searchers(spark: SparkSession, tables_dir: str, lg_k: int = 14) -> DataFrame:
+    """Per city and day: exact searches and estimated distinct visitors.
+
+    Visitors are counted with mergeable HyperLogLog sketches (``lg_k`` sets their size: about
+    1.04 / 2^(lg_k/2) relative error for large groups); small groups stay in the sketch's
+    exact list mode, so their counts do not drift.
+    """
     return (searches(spark, tables_dir)
             .groupBy("vcid", "searchDay")
             .agg(F.count(F.lit(1)).alias("searches"),
-                 F.approx_count_distinct("trackingId", rsd).cast("double").alias("trackers_est")))
+                 F.hll_sketch_estimate(F.hll_sketch_agg(_sketch_key("trackingId"), lg_k)).cast("double").alias("trackers_est")))
 
 
 def search_hourly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
