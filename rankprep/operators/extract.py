@@ -3,7 +3,11 @@
 Each extract scopes the log (day range first, so day partitions are pruned), keeps tracked
 rows, derives its attributes with built-in expressions and gives all sources the same id
 names and text type. Re-delivered log rows repeat their id with all other columns equal, so
-one row per id is kept.
+dropping repeated whole rows keeps one row per id. Spark plans that as a hash aggregate over
+the row with a map-side combine; deduplicating on the id alone would carry every text and
+array column through ``first()``, which needs a sort-based aggregate on both sides of the
+shuffle. Roll-ups select the columns they need before dropping copies, so only those are
+read and hashed.
 """
 
 from __future__ import annotations
@@ -63,7 +67,7 @@ def search_rows(search_log: DataFrame, scope: Scope = ALL, offset: str = LOCAL_O
 
 def extract_searches(search_log: DataFrame, scope: Scope = ALL, offset: str = LOCAL_OFFSET) -> DataFrame:
     """The flat searches table: one row per kept ``search_id``."""
-    return search_rows(search_log, scope, offset).dropDuplicates(["search_id"])
+    return search_rows(search_log, scope, offset).distinct()
 
 
 DETAIL_COLUMNS = ["view_id", "detailTime", "vcid", "flavour", "checkIn", "checkOut", "pax",
@@ -96,7 +100,7 @@ def detail_rows(detail_log: DataFrame, scope: Scope = ALL, offset: str = LOCAL_O
 def extract_details(detail_log: DataFrame, scope: Scope = ALL, offset: str = LOCAL_OFFSET,
                     keep_day: bool = False) -> DataFrame:
     """The flat details table: one row per ``view_id``."""
-    return detail_rows(detail_log, scope, offset, keep_day).dropDuplicates(["view_id"])
+    return detail_rows(detail_log, scope, offset, keep_day).distinct()
 
 
 BOOKING_COLUMNS = ["bookingid", "bookingTime", "vcid", "vhid", "flavour", "checkin", "checkout",
@@ -112,7 +116,7 @@ def scoped_bookings(bookings: DataFrame, scope: Scope = ALL) -> DataFrame:
     df = filter_day_range(df, scope)
     df = filter_city(df, "voyagercityid", scope.city)
     df = filter_tracked(df, "tid")
-    return df.dropDuplicates(["bookingid"])
+    return df.distinct()
 
 
 def conform_booking_ids(bookings: DataFrame, keep_month: bool = False) -> DataFrame:

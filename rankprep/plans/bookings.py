@@ -28,9 +28,16 @@ KNOWN_STATUSES = ("to deliver", "manual", "hotel reserved", "cancel reserved", "
 AMOUNT_COLUMNS = ("grand_total", "netamt", "bookingcharges", "vendor_amount", "totaltaxcharges")
 
 
-def distinct_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All booking rows, re-delivered copies dropped (one row per ``bookingid``)."""
-    return read_table(spark, tables_dir, "hotel_bookings").dropDuplicates(["bookingid"])
+def distinct_bookings(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """All bookings, one row per ``bookingid``, with the given columns (all when none given).
+
+    Copies repeat every column, so dropping repeated rows of the selected columns keeps one
+    row per booking.
+    """
+    bookings = read_table(spark, tables_dir, "hotel_bookings")
+    if columns:
+        bookings = bookings.select("bookingid", *columns)
+    return bookings.distinct()
 
 
 def booking_extract(spark: SparkSession, tables_dir: str, scope: Scope = ALL) -> DataFrame:
@@ -108,7 +115,7 @@ def vendor_cancellation_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def booking_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per raw status value and month: distinct bookings and room nights, to watch status drift."""
-    return (distinct_bookings(spark, tables_dir)
+    return (distinct_bookings(spark, tables_dir, "status", "month", "room_nights")
             .groupBy("status", "month")
             .agg(F.count(F.lit(1)).alias("bookings"), _nights("room_nights").alias("room_nights")))
 
@@ -117,7 +124,7 @@ def booking_lead_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per city and month: bookings, mean days booked ahead, mean stay, longest lead."""
     lead = F.datediff(F.col("checkin"), F.col("day"))
     stay = F.datediff(F.col("checkout"), F.col("checkin"))
-    return (distinct_bookings(spark, tables_dir)
+    return (distinct_bookings(spark, tables_dir, "voyagercityid", "month", "day", "checkin", "checkout")
             .groupBy("voyagercityid", "month")
             .agg(F.count(F.lit(1)).alias("bookings"),
                  F.avg(lead).alias("mean_lead"),
@@ -147,7 +154,8 @@ def split_quarantine(bookings: DataFrame, load_date: dt.date = LOAD_DATE) -> tup
 
 def booking_quarantine(spark: SparkSession, tables_dir: str, load_date: dt.date = LOAD_DATE) -> DataFrame:
     """Every booking the ledger cannot price cleanly, with all its reasons."""
-    return split_quarantine(distinct_bookings(spark, tables_dir), load_date)[1]
+    needed = ("month", "day", "tid", "status", "room_nights", *AMOUNT_COLUMNS)
+    return split_quarantine(distinct_bookings(spark, tables_dir, *needed), load_date)[1]
 
 
 _LEDGER_ROWS_SQL = """

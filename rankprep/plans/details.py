@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankprep.functions.timecols import utc_date
-from rankprep.operators.extract import DETAIL_COLUMNS, extract_details
+from rankprep.operators.extract import DETAIL_COLUMNS, detail_rows, extract_details
 from rankprep.operators.quality import daily_quality
 from rankprep.operators.scope import ALL, Scope
 from rankprep.sources.tables import read_table
@@ -17,9 +17,14 @@ def details(spark: SparkSession, tables_dir: str, scope: Scope = ALL) -> DataFra
     return extract_details(read_table(spark, tables_dir, "detail_log"), scope).select(*DETAIL_COLUMNS)
 
 
+def kept_details(spark: SparkSession, tables_dir: str, *columns: str, scope: Scope = ALL) -> DataFrame:
+    """Kept detail views with ``view_id`` and the given flat columns only, one row per view."""
+    return detail_rows(read_table(spark, tables_dir, "detail_log"), scope).select("view_id", *columns).distinct()
+
+
 def hotel_detail_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per city and hotel: views, distinct visitors and distinct active days."""
-    return (details(spark, tables_dir)
+    return (kept_details(spark, tables_dir, "vcid", "vhid", "trackingId", "detailTime")
             .groupBy("vcid", "vhid")
             .agg(F.count(F.lit(1)).alias("views"),
                  F.countDistinct("trackingId").alias("trackers"),
@@ -34,7 +39,7 @@ def _sketch_key(col: str) -> F.Column:
 def approx_hotel_viewers(spark: SparkSession, tables_dir: str, lg_k: int = 14) -> DataFrame:
     """Per city and hotel: exact views and estimated distinct visitors from mergeable
     HyperLogLog sketches (exact list mode for small groups)."""
-    return (details(spark, tables_dir)
+    return (kept_details(spark, tables_dir, "vcid", "vhid", "trackingId")
             .groupBy("vcid", "vhid")
             .agg(F.count(F.lit(1)).alias("views"),
                  F.hll_sketch_estimate(F.hll_sketch_agg(_sketch_key("trackingId"), lg_k)).cast("double").alias("viewers_est")))

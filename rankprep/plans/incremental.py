@@ -61,7 +61,7 @@ def run_daily_sessions(spark: SparkSession, tables_dir: str, out_path: str, prog
 def monthly_ledger(bookings: DataFrame, listed: DataFrame, months: list[int],
                    rates: RateCard = DEFAULT_RATES) -> DataFrame:
     """Ledger rows of each listed month partition, tagged ``runMonth``."""
-    scoped = filter_tracked(bookings.where(F.col("month").isin(*months)), "tid").dropDuplicates(["bookingid"])
+    scoped = filter_tracked(bookings.where(F.col("month").isin(*months)), "tid").distinct()
     return price_bookings(scoped, listed, rates).withColumn("runMonth", F.col("month")).select(*LEDGER_OUTPUT)
 
 

@@ -19,7 +19,7 @@ TOP_HOTELS = 10
 def scored_stays_input(stays: DataFrame) -> DataFrame:
     """Stays rows once each, NULL cities dropped, with the log-scaled count ``_x``."""
     return (stays.where(F.col("voyagercityid").isNotNull())
-            .dropDuplicates(STAYS_KEYS)
+            .distinct()
             .withColumn("_x", log_scale(F.col("confirmedbookings"))))
 
 

@@ -28,7 +28,7 @@ PIECEWISE = Piecewise(((90, 0.99), (180, 0.5), (270, 0.5), (365, 0.75), (366, 0.
 
 def aged_bookings(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """All bookings, one per id, with ``age_days``."""
-    return with_age(distinct_bookings(spark, tables_dir), as_of)
+    return with_age(distinct_bookings(spark, tables_dir, "day", "voyagercityid", "voyagerhotelid"), as_of)
 
 
 def _weighted(spark: SparkSession, tables_dir: str, weight, as_of: dt.date) -> DataFrame:

@@ -16,7 +16,7 @@ from rankprep.operators.extract import CONTEXT, search_rows
 from rankprep.operators.quality import daily_quality, reasons
 from rankprep.operators.scope import ALL, Scope
 from rankprep.operators.sessions import session_ids, session_rollup
-from rankprep.plans.searches import SEARCH_EXTRACT_SQL, _CONTEXT_SQL, _SESSION_ROWS_SQL, searches
+from rankprep.plans.searches import SEARCH_EXTRACT_SQL, _CONTEXT_SQL, _SESSION_ROWS_SQL, kept_searches
 from rankprep.sources.tables import read_table
 
 TOP_SHOWN = 20
@@ -36,7 +36,7 @@ def session_pages(spark: SparkSession, tables_dir: str, scope: Scope = ALL, sear
 
 def _shown(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per hotel shown on a page: search columns plus ``hotel`` and 1-based ``position``."""
-    return searches(spark, tables_dir).select(
+    return kept_searches(spark, tables_dir, "vcid", "pid", "ranks").select(
         "*", F.posexplode("ranks").alias("_pos", "hotel")).withColumn("position", F.col("_pos") + 1)
 
 
@@ -114,7 +114,7 @@ def approx_session_depth_quantiles(spark: SparkSession, tables_dir: str, accurac
 
 def algo_daily_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per ranking algorithm and day: searches, distinct visitors and impressions."""
-    return (searches(spark, tables_dir)
+    return (kept_searches(spark, tables_dir, "algo", "searchDay", "trackingId", "ranks")
             .groupBy("algo", "searchDay")
             .agg(F.count(F.lit(1)).alias("searches"),
                  F.countDistinct("trackingId").alias("trackers"),
@@ -123,7 +123,8 @@ def algo_daily_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sort_order_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per city and sort order: searches and their share of the city's searches."""
-    counts = searches(spark, tables_dir).groupBy("vcid", "sort").agg(F.count(F.lit(1)).alias("searches"))
+    counts = (kept_searches(spark, tables_dir, "vcid", "sort")
+              .groupBy("vcid", "sort").agg(F.count(F.lit(1)).alias("searches")))
     city_total = F.sum("searches").over(Window.partitionBy("vcid"))
     return counts.withColumn("share", F.col("searches") / city_total)
 
@@ -135,7 +136,7 @@ def filter_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     resulting rows is then turned into shares.
     """
     entries = F.concat(F.col("filters"), F.array(F.lit(None).cast("string")))
-    counts = (searches(spark, tables_dir)
+    counts = (kept_searches(spark, tables_dir, "filters")
               .select(F.explode(entries).alias("filter"))
               .groupBy("filter").agg(F.count(F.lit(1)).alias("searches")))
     total = F.max(F.when(F.col("filter").isNull(), F.col("searches"))).over(Window.partitionBy())
@@ -145,7 +146,7 @@ def filter_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def city_daily_search_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per city and day: searches, distinct visitors, distinct logged-in users, impressions."""
-    return (searches(spark, tables_dir)
+    return (kept_searches(spark, tables_dir, "vcid", "searchDay", "trackingId", "userId", "ranks")
             .groupBy("vcid", "searchDay")
             .agg(F.count(F.lit(1)).alias("searches"),
                  F.countDistinct("trackingId").alias("trackers"),
@@ -160,7 +161,7 @@ def approx_city_searchers(spark: SparkSession, tables_dir: str, lg_k: int = 14)
     1.04 / 2^(lg_k/2) relative error for large groups); small groups stay in the sketch's
     exact list mode, so their counts do not drift.
     """
-    return (searches(spark, tables_dir)
+    return (kept_searches(spark, tables_dir, "vcid", "searchDay", "trackingId")
             .groupBy("vcid", "searchDay")
             .agg(F.count(F.lit(1)).alias("searches"),
                  F.hll_sketch_estimate(F.hll_sketch_agg(_sketch_key("trackingId"), lg_k)).cast("double").alias("trackers_est")))
@@ -168,7 +169,7 @@ def approx_city_searchers(spark: SparkSession, tables_dir: str, lg_k: int = 14)
 
 def search_hourly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per city and hour of the day (UTC+05:30 wall clock): searches."""
-    return (searches(spark, tables_dir)
+    return (kept_searches(spark, tables_dir, "vcid", "searchTime")
             .groupBy("vcid", F.hour("searchTime").alias("hour"))
             .agg(F.count(F.lit(1)).alias("searches")))
 
@@ -238,7 +239,10 @@ def search_log_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def search_quarantine_split(search_log: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(accepted log rows, rejected searches with ``search_id``, ``day``, ``reasons``)."""
+    """(accepted log rows, rejected searches with ``search_id``, ``day``, ``reasons``).
+
+    Copies of a rejected search give equal rows; callers drop them with ``distinct``.
+    """
     tagged = search_log.withColumn("_reasons", reasons([
         ("untracked", F.col("inputData.trackingId").isNull()),
         ("no_results", _no_results()),
@@ -250,8 +254,7 @@ def search_quarantine_split(search_log: DataFrame) -> tuple[DataFrame, DataFrame
 
 def search_log_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct search the session job rejects, with its reasons."""
-    log = read_table(spark, tables_dir, "search_log").dropDuplicates(["search_id"])
-    return search_quarantine_split(log)[1]
+    return search_quarantine_split(read_table(spark, tables_dir, "search_log"))[1].distinct()
 
 
 def late_search_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
