@@ -1,4 +1,8 @@
-"""Attributes derived from the nested search request and response."""
+"""Attributes derived from the nested search request and response.
+
+The expressions avoid higher-order functions (``filter``, ``transform``, ``array_compact``),
+which Spark evaluates outside whole-stage code generation.
+"""
 
 from __future__ import annotations
 
@@ -13,7 +17,8 @@ def sort_order(params: Column, key: str = "s") -> Column:
     NULL when no parameter has that key, or when that parameter's value or value list is
     NULL or empty. Later parameters with the same key are ignored.
     """
-    first = F.get(F.filter(params, lambda p: p["key"] == F.lit(key)), 0)
+    position = F.array_position(params["key"], F.lit(key)).cast("int")
+    first = F.get(params, position - F.lit(1))
     return F.get(first["value"]["value"], 0)
 
 
@@ -23,14 +28,21 @@ def active_filters(filter_input: Column, fields: T.StructType) -> Column:
     A field is set unless it is NULL or an empty array; ``false``, ``0`` and ``''`` count as
     set. A NULL struct gives an empty list.
     """
-    names = []
+    checks = []
     for field in fields.fields:
         value = filter_input[field.name]
         active = value.isNotNull()
         if isinstance(field.dataType, T.ArrayType):
             active = active & (F.size(value) > 0)
-        names.append(F.when(active, F.lit(field.name)))
-    return F.array_compact(F.array(*names))
+        checks.append((field.name, active))
+    return names_where(checks)
+
+
+def names_where(checks: list[tuple[str, Column]]) -> Column:
+    """The names whose test holds (a NULL test does not), in the order given."""
+    empty = F.array().cast("array<string>")
+    parts = [F.when(F.coalesce(test, F.lit(False)), F.array(F.lit(name))).otherwise(empty) for name, test in checks]
+    return F.concat(*parts) if len(parts) > 1 else parts[0]
 
 
 def algorithm(config_id: Column) -> Column:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rankprep.functions.search_attrs import names_where
+
 
 def daily_quality(log: DataFrame, id_col: str, checks: dict[str, Column], day_col: str = "day") -> DataFrame:
     """Per day partition: ``rows``, ``distinct_rows``, ``repeated`` and, per check, distinct ids failing it.
@@ -25,4 +27,4 @@ def daily_quality(log: DataFrame, id_col: str, checks: dict[str, Column], day_co
 
 def reasons(checks: list[tuple[str, Column]]) -> Column:
     """Names of the failed checks, in the order given; an empty list when all pass."""
-    return F.array_compact(F.array(*[F.when(F.coalesce(test, F.lit(False)), F.lit(name)) for name, test in checks]))
+    return names_where(checks)

@@ -15,6 +15,7 @@ from rankprep.functions.ledger_rules import DEFAULT_RATES, RateCard
 from rankprep.operators.extract import BOOKING_COLUMNS, conform_booking_ids, scoped_bookings
 from rankprep.operators.ledger import LEDGER_COLUMNS, price_bookings
 from rankprep.operators.popularity import capped_scores, log_scale
+from rankprep.operators.quality import reasons
 from rankprep.operators.scope import ALL, Scope
 from rankprep.sources.tables import read_table
 
@@ -141,7 +142,7 @@ def quarantine_reasons(bookings: DataFrame, load_date: dt.date = LOAD_DATE) -> F
         ("missing_nights", F.col("room_nights").isNull()),
         ("future", F.col("day") > F.lit(load_date)),
     ]
-    return F.array_compact(F.array(*[F.when(test, F.lit(name)) for name, test in checks]))
+    return reasons(checks)
 
 
 def split_quarantine(bookings: DataFrame, load_date: dt.date = LOAD_DATE) -> tuple[DataFrame, DataFrame]:
