@@ -70,5 +70,5 @@ def assert_same(spark_df: DataFrame, sql: str, tables: str, places: int = 6) ->
     if got != want:
         extra = list((got - want).items())[:5]
         missing = list((want - got).items())[:5]
-        raise AssertionError(f"spark-only rows: {extra}\nreference-only rows: {missing}")
+        raise AssertionError(f"spark-only rows: {extra}\nexpected-only rows: {missing}")
     return sum(want.values())
