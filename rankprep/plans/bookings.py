@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rankprep.functions.ledger_rules import DEFAULT_RATES, RateCard
 from rankprep.operators.extract import BOOKING_COLUMNS, conform_booking_ids, scoped_bookings
 from rankprep.operators.ledger import LEDGER_COLUMNS, price_bookings
-from rankprep.operators.popularity import capped_scores, log_scale
+from rankprep.operators.popularity import capped_scores, count_outliers, group_fences, log_scale
 from rankprep.operators.quality import reasons
 from rankprep.operators.scope import ALL, Scope
 from rankprep.sources.tables import read_table
@@ -82,6 +82,16 @@ def booking_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select("vcid", "vhid", "confirmed_nights", "nights_log2", "nights_norm")
 
 
+def booking_popularity_city_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per city: hotels, quartiles, maximum, cap and outliers of log-scaled confirmed room nights,
+    the statistics behind ``booking_popularity``."""
+    nights = (hotel_confirmed_nights(spark, tables_dir)
+              .withColumn("_x", log_scale(F.col("confirmed_nights"))))
+    stats = count_outliers(nights, ["vcid"], "_x", group_fences(nights, ["vcid"], "_x"))
+    return stats.select("vcid", F.col("rows").alias("hotels"), "q1", "q3", F.col("max_x").alias("max_log2"),
+                        "cap", "outliers")
+
+
 def city_daily_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per city and booking day: bookings, confirmed/cancelled room nights, GMV and margin."""
     return (priced_bookings(spark, tables_dir)
@@ -284,3 +294,12 @@ WITH r AS (
   FROM (SELECT DISTINCT ON (bookingid) * FROM hotel_bookings))
 SELECT * FROM r WHERE len(reasons) > 0
 """
+
+BOOKING_POPULARITY_CITY_STATS_SQL = f"""
+WITH h AS (SELECT vcid, log2(confirmed_nights + 1) AS x FROM ({HOTEL_CONFIRMED_NIGHTS_SQL})),
+s AS (SELECT vcid, count(*) AS hotels, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.75) AS q3,
+             max(x) AS max_log2,
+             least(quantile_cont(x, 0.75) + 1.5 * (quantile_cont(x, 0.75) - quantile_cont(x, 0.25)), max(x)) AS cap
+      FROM h GROUP BY vcid)
+SELECT s.*, (SELECT count(*) FROM h WHERE h.vcid = s.vcid AND h.x > s.cap) AS outliers FROM s
+"""

@@ -88,6 +88,29 @@ def hotel_recency_scores(spark: SparkSession, tables_dir: str, as_of: dt.date =
                          policies=policies)
 
 
+CURVES = {
+    "fixed_rate": lambda age: fixed_rate(age, CURRENT_RATE),
+    "anchored": ANCHORED.column,
+    "anchored_floor": ANCHORED_FLOOR.column,
+    "logistic": LOGISTIC.column,
+    "logistic_horizon": LOGISTIC_HORIZON.column,
+    "piecewise": PIECEWISE.column,
+}
+
+
+def hotel_curve_scores(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF,
+                       curves: dict | None = None) -> DataFrame:
+    """Per hotel and candidate curve: bookings and their weighted count, to compare curves.
+
+    One pass over the bookings sums every curve's weights; the sums are then unpivoted.
+    """
+    curves = curves or CURVES
+    age = F.col("age_days")
+    return (policy_scores(aged_bookings(spark, tables_dir, as_of), ["voyagercityid", "voyagerhotelid"],
+                          {name: curve(age) for name, curve in curves.items()}, tuple(curves))
+            .withColumnRenamed("policy", "curve"))
+
+
 def hotel_recency_gmv(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Per hotel: tracked bookings, GMV, and GMV weighted by the current recency policy."""
     weight = policy_weight("current", F.col("age_days"))
@@ -192,3 +215,20 @@ SELECT vcid, vhid, weighted_nights, CASE WHEN x IS NOT NULL THEN least(x, cap) E
        CASE WHEN cap <> 0 AND x IS NOT NULL THEN least(x, cap) / cap END AS score_norm
 FROM x JOIN s USING (vcid)
 """
+
+HOTEL_CURVE_SCORES_SQL = f"""
+WITH w AS (SELECT f.voyagercityid, f.voyagerhotelid, exp(-0.001 * f.age_days) AS w_fixed, a.weight AS w_anchored,
+                  af.weight AS w_floor, l.weight AS w_logistic, lh.weight AS w_horizon, p.weight AS w_piecewise
+           FROM ({_AGED_SQL}) f
+           JOIN ({RECENCY_ANCHORED_SQL}) a USING (bookingid)
+           JOIN ({RECENCY_ANCHORED_FLOOR_SQL}) af USING (bookingid)
+           JOIN ({RECENCY_LOGISTIC_SQL}) l USING (bookingid)
+           JOIN ({RECENCY_LOGISTIC_HORIZON_SQL}) lh USING (bookingid)
+           JOIN ({RECENCY_PIECEWISE_SQL}) p USING (bookingid)),
+t AS (SELECT voyagercityid, voyagerhotelid, count(*) AS bookings, sum(w_fixed) AS fixed_rate,
+             sum(w_anchored) AS anchored, sum(w_floor) AS anchored_floor, sum(w_logistic) AS logistic,
+             sum(w_horizon) AS logistic_horizon, sum(w_piecewise) AS piecewise
+      FROM w GROUP BY voyagercityid, voyagerhotelid)
+SELECT voyagercityid, voyagerhotelid, curve, bookings, score
+FROM t UNPIVOT (score FOR curve IN (fixed_rate, anchored, anchored_floor, logistic, logistic_horizon, piecewise))
+"""

@@ -48,14 +48,20 @@ def work_dir(spark: SparkSession) -> str:
     without that setting gets a fresh private folder of its own; a cluster session must
     name a shared folder, because executors on other machines cannot see a local one.
     """
-    directory = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    directory = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        context = spark.sparkContext
+    except Exception:
+        context = None
+    if context is not None:
+        directory = context.getCheckpointDir() or directory
     if directory:
         return directory.rstrip("/")
-    if not _is_local(spark):
+    if context is None or not _is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     directory = tempfile.mkdtemp(prefix="rankprep-work-")
-    spark.sparkContext.setCheckpointDir(directory)
-    return (spark.sparkContext.getCheckpointDir() or directory).rstrip("/")
+    context.setCheckpointDir(directory)
+    return (context.getCheckpointDir() or directory).rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:

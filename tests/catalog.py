@@ -59,4 +59,7 @@ WITH_SQL = {
     "streaming_city_hourly_searches": (streaming.streaming_city_hourly_searches,
                                        streaming.CITY_HOURLY_SEARCHES_SQL),
     "streaming_search_sessions": (streaming.streaming_search_sessions, searches.SEARCH_SESSIONS_SQL),
+    "booking_popularity_city_stats": (bookings.booking_popularity_city_stats,
+                                      bookings.BOOKING_POPULARITY_CITY_STATS_SQL),
+    "hotel_curve_scores": (recency.hotel_curve_scores, recency.HOTEL_CURVE_SCORES_SQL),
 }
