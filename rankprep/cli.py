@@ -107,7 +107,7 @@ def run_stream_ledger(spark: SparkSession, args) -> None:
 
 
 def run_stream_hourly(spark: SparkSession, args) -> None:
-    streams.start_city_hourly_searches(spark, args.tables, args.out, args.checkpoint,
+    streams.start_city_hourly_searches(spark, args.tables, args.out, args.staging, args.checkpoint,
                                        _stream_options(args)).awaitTermination()
 
 
@@ -154,7 +154,7 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--progress", default=None, help="progress log of the daily/monthly jobs")
     p.add_argument("--max-units", type=int, default=None, help="days or months per run")
     p.add_argument("--checkpoint", default=None, help="stream checkpoint folder")
-    p.add_argument("--staging", default=None, help="staged searches of the session stream")
+    p.add_argument("--staging", default=None, help="staged searches of the session and hourly streams")
     p.add_argument("--max-files", type=int, default=None, help="input files per micro-batch")
     p.add_argument("--processing-time", default=None, help="run continuously with this trigger interval")
     p.add_argument("--lateness", default=streams.DEFAULT_LATENESS)
@@ -167,7 +167,7 @@ def main(argv: list[str] | None = None) -> None:
         raise SystemExit("--progress is required for the daily and monthly jobs")
     if args.job.startswith("stream-") and not args.checkpoint:
         raise SystemExit("--checkpoint is required for streams")
-    if args.job == "stream-sessions" and not args.staging:
-        raise SystemExit("--staging is required for stream-sessions")
+    if args.job in ("stream-sessions", "stream-hourly-searches") and not args.staging:
+        raise SystemExit("--staging is required for this stream")
     spark = build_session(args.master) if args.master else SparkSession.builder.getOrCreate()
     JOBS[args.job](spark, args)
