@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ from rankprep.functions.ledger_rules import DEFAULT_RATES, RateCard
 from rankprep.operators.extract import CONTEXT, search_rows
 from rankprep.operators.ledger import LEDGER_COLUMNS, price_bookings
 from rankprep.operators.scope import filter_tracked
-from rankprep.operators.sessions import DEFAULT_GAP_MS, session_ids, session_rollup
+from rankprep.operators.sessions import DEFAULT_GAP_MS, chunk_windows, ids_from_chunks, session_rollup
 from rankprep.plans.bookings import _LEDGER_ROWS_SQL
 from rankprep.plans.progress import finished_units, record_units
 from rankprep.plans.searches import _CONTEXT_SQL, session_rows_sql
@@ -40,11 +41,18 @@ def _pending(values: list, done: set[str], limit: int | None) -> list:
     return todo[:limit] if limit else todo
 
 
-def daily_sessions(search_log: DataFrame, days: list[dt.date], gap_ms: int = DEFAULT_GAP_MS) -> DataFrame:
-    """Sessions of each listed day partition on its own, tagged ``runDay``."""
+DAY_KEYS = ["runDay", *CONTEXT]
+
+
+def daily_session_windows(search_log: DataFrame, days: list[dt.date], gap_ms: int = DEFAULT_GAP_MS) -> DataFrame:
+    """Windowed search rows of the listed day partitions, sessions keyed by day and context."""
     rows = search_rows(search_log.where(F.col("day").isin(*days))).withColumn("runDay", F.col("searchDay"))
-    keyed = ["runDay", *CONTEXT]
-    return session_rollup(session_ids(rows, gap_ms, context=keyed), keyed).select(*SESSION_OUTPUT)
+    return chunk_windows(rows, gap_ms, context=DAY_KEYS)
+
+
+def daily_sessions(windowed: DataFrame, gap_ms: int = DEFAULT_GAP_MS) -> DataFrame:
+    """Sessions of each day partition on its own, tagged ``runDay``."""
+    return session_rollup(ids_from_chunks(windowed, gap_ms), DAY_KEYS).select(*SESSION_OUTPUT)
 
 
 def run_daily_sessions(spark: SparkSession, tables_dir: str, out_path: str, progress_path: str,
@@ -53,7 +61,11 @@ def run_daily_sessions(spark: SparkSession, tables_dir: str, out_path: str, prog
     log = read_table(spark, tables_dir, "search_log")
     todo = _pending(_partition_values(log, "day"), finished_units(spark, progress_path), max_days)
     if todo:
-        write_partitioned(daily_sessions(log, todo, gap_ms), out_path, ["runDay"])
+        windowed = daily_session_windows(log, todo, gap_ms).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            write_partitioned(daily_sessions(windowed, gap_ms), out_path, ["runDay"])
+        finally:
+            windowed.unpersist()
         record_units(spark, progress_path, [str(d) for d in todo])
     return todo
 
