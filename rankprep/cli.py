@@ -15,10 +15,10 @@ import datetime as dt
 from pyspark.sql import SparkSession
 
 from rankprep.operators.extract import (BOOKING_COLUMNS, SEARCH_COLUMNS, conform_booking_ids, extract_details,
-                                        scoped_bookings)
+                                        scoped_bookings, search_rows)
 from rankprep.operators.ledger import LEDGER_COLUMNS, price_bookings
-from rankprep.operators.scope import Scope, today_in_india
-from rankprep.plans import bookings, incremental, popularity, recency, search_stats
+from rankprep.operators.scope import Scope, filter_day_range, today_in_india
+from rankprep.plans import bookings, details, incremental, popularity, recency, search_stats
 from rankprep.plans.searches import kept_searches
 from rankprep.plans.sinks import write_partitioned, write_sessions_table, write_table
 from rankprep.runtime import build_session
@@ -65,6 +65,19 @@ def run_booking_quarantine(spark: SparkSession, args) -> None:
         write_partitioned(clean, args.clean_out, ["month"])
 
 
+def run_search_quarantine(spark: SparkSession, args) -> None:
+    accepted, rejected = search_stats.search_quarantine_split(
+        filter_day_range(read_table(spark, args.tables, "search_log"), _scope(args)))
+    write_partitioned(rejected.distinct(), args.out, ["day"])
+    if args.clean_out:
+        flat = search_rows(accepted, _scope(args)).distinct()
+        write_partitioned(flat.select(*SEARCH_COLUMNS), args.clean_out, ["searchDay"])
+
+
+def run_detail_log_quality(spark: SparkSession, args) -> None:
+    write_partitioned(details.detail_log_quality(spark, args.tables), args.out, ["day"])
+
+
 def run_stays_popularity(spark: SparkSession, args) -> None:
     stays = read_stays_csv(spark, args.stays_csv) if args.stays_csv else read_table(spark, args.tables, "confirmed_stays")
     write_table(popularity.score_stays(stays), args.out)
@@ -126,6 +139,8 @@ JOBS = {
     "stays-popularity": run_stays_popularity,
     "recency-scores": run_recency_scores,
     "search-log-quality": run_search_log_quality,
+    "search-log-quarantine": run_search_quarantine,
+    "detail-log-quality": run_detail_log_quality,
     "daily-sessions": run_daily_sessions,
     "monthly-ledger": run_monthly_ledger,
     "stream-searches": run_stream_searches,
@@ -149,7 +164,7 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--as-of", type=dt.date.fromisoformat, default=recency.AS_OF)
     p.add_argument("--policies", default="current,pld")
     p.add_argument("--load-date", type=dt.date.fromisoformat, default=bookings.LOAD_DATE)
-    p.add_argument("--clean-out", default=None, help="where booking-quarantine writes accepted bookings")
+    p.add_argument("--clean-out", default=None, help="where the quarantine jobs write the accepted rows")
     p.add_argument("--stays-csv", default=None, help="stays export CSV to score instead of the table")
     p.add_argument("--progress", default=None, help="progress log of the daily/monthly jobs")
     p.add_argument("--max-units", type=int, default=None, help="days or months per run")

@@ -33,3 +33,14 @@ def test_booking_quarantine_splits_every_booking_once(spark, odd_tables):
     assert held.count() + clean.count() == ids.count()
     assert held.union(clean).distinct().count() == ids.count()
     assert clean.where(F.col("bookingid").isNull()).count() == 0
+
+
+def test_search_quarantine_and_accepted_extract_cover_every_search(spark, odd_tables):
+    base = tempfile.mkdtemp(prefix="cli-")
+    main(["search-log-quarantine", "--tables", odd_tables, "--out", f"{base}/held", "--clean-out", f"{base}/flat",
+          "--first", "2026-06-01", "--last", "2026-07-01"])
+    held = spark.read.parquet(f"{base}/held").select("search_id")
+    flat = spark.read.parquet(f"{base}/flat").select("search_id")
+    ids = read_table(spark, odd_tables, "search_log").select("search_id").distinct()
+    assert held.count() + flat.count() == ids.count()
+    assert held.union(flat).distinct().count() == ids.count()
