@@ -25,6 +25,7 @@ from rankprep.runtime import build_session
 from rankprep.sources.stays_csv import read_stays_csv
 from rankprep.sources.tables import read_table
 from rankprep.streaming import jobs as streams
+from rankprep.streaming.upserts import compact
 
 
 def _scope(args) -> Scope:
@@ -129,6 +130,16 @@ def run_stream_sessions(spark: SparkSession, args) -> None:
                                   _stream_options(args)).awaitTermination()
 
 
+def run_compact_ledger(spark: SparkSession, args) -> None:
+    upto = compact(spark, args.out, args.snapshots, ["bookingid"], LEDGER_COLUMNS)
+    print(f"ledger snapshot covers batches up to {upto}")
+
+
+def run_compact_hourly(spark: SparkSession, args) -> None:
+    upto = compact(spark, args.out, args.snapshots, ["vcid", "window_start"], streams.HOURLY_COLUMNS)
+    print(f"hourly snapshot covers batches up to {upto}")
+
+
 JOBS = {
     "search-extract": run_search_extract,
     "search-sessions": run_search_sessions,
@@ -148,6 +159,8 @@ JOBS = {
     "stream-ledger": run_stream_ledger,
     "stream-hourly-searches": run_stream_hourly,
     "stream-sessions": run_stream_sessions,
+    "compact-ledger": run_compact_ledger,
+    "compact-hourly-searches": run_compact_hourly,
 }
 
 
@@ -173,6 +186,7 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--max-files", type=int, default=None, help="input files per micro-batch")
     p.add_argument("--processing-time", default=None, help="run continuously with this trigger interval")
     p.add_argument("--lateness", default=streams.DEFAULT_LATENESS)
+    p.add_argument("--snapshots", default=None, help="snapshot folder of an upsert table (compact jobs)")
     return p
 
 
@@ -182,6 +196,8 @@ def main(argv: list[str] | None = None) -> None:
         raise SystemExit("--progress is required for the daily and monthly jobs")
     if args.job.startswith("stream-") and not args.checkpoint:
         raise SystemExit("--checkpoint is required for streams")
+    if args.job.startswith("compact-") and not args.snapshots:
+        raise SystemExit("--snapshots is required for compaction")
     if args.job in ("stream-sessions", "stream-hourly-searches") and not args.staging:
         raise SystemExit("--staging is required for this stream")
     spark = build_session(args.master) if args.master else SparkSession.builder.getOrCreate()
