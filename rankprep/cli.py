@@ -126,7 +126,7 @@ def run_stream_hourly(spark: SparkSession, args) -> None:
 
 
 def run_stream_sessions(spark: SparkSession, args) -> None:
-    streams.start_search_sessions(spark, args.tables, args.out, args.staging, args.checkpoint,
+    streams.start_search_sessions(spark, args.tables, args.out, args.checkpoint,
                                   _stream_options(args)).awaitTermination()
 
 
@@ -182,7 +182,7 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--progress", default=None, help="progress log of the daily/monthly jobs")
     p.add_argument("--max-units", type=int, default=None, help="days or months per run")
     p.add_argument("--checkpoint", default=None, help="stream checkpoint folder")
-    p.add_argument("--staging", default=None, help="staged searches of the session and hourly streams")
+    p.add_argument("--staging", default=None, help="staged searches of the hourly stream")
     p.add_argument("--max-files", type=int, default=None, help="input files per micro-batch")
     p.add_argument("--processing-time", default=None, help="run continuously with this trigger interval")
     p.add_argument("--lateness", default=streams.DEFAULT_LATENESS)
@@ -198,7 +198,7 @@ def main(argv: list[str] | None = None) -> None:
         raise SystemExit("--checkpoint is required for streams")
     if args.job.startswith("compact-") and not args.snapshots:
         raise SystemExit("--snapshots is required for compaction")
-    if args.job in ("stream-sessions", "stream-hourly-searches") and not args.staging:
+    if args.job == "stream-hourly-searches" and not args.staging:
         raise SystemExit("--staging is required for this stream")
     spark = build_session(args.master) if args.master else SparkSession.builder.getOrCreate()
     JOBS[args.job](spark, args)
