@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +18,7 @@ from rankprep.functions.ledger_rules import DEFAULT_RATES, RateCard
 from rankprep.operators.extract import CONTEXT, search_rows
 from rankprep.operators.ledger import LEDGER_COLUMNS, price_bookings
 from rankprep.operators.scope import filter_tracked
-from rankprep.operators.sessions import DEFAULT_GAP_MS, chunk_windows, ids_from_chunks, session_rollup
+from rankprep.operators.sessions import DEFAULT_GAP_MS, chunk_windows, ids_from_chunks, keep, session_rollup
 from rankprep.plans.bookings import _LEDGER_ROWS_SQL
 from rankprep.plans.progress import finished_units, record_units
 from rankprep.plans.searches import _CONTEXT_SQL, session_rows_sql
@@ -61,7 +60,7 @@ def run_daily_sessions(spark: SparkSession, tables_dir: str, out_path: str, prog
     log = read_table(spark, tables_dir, "search_log")
     todo = _pending(_partition_values(log, "day"), finished_units(spark, progress_path), max_days)
     if todo:
-        windowed = daily_session_windows(log, todo, gap_ms).persist(StorageLevel.MEMORY_AND_DISK)
+        windowed = keep(daily_session_windows(log, todo, gap_ms))
         try:
             write_partitioned(daily_sessions(windowed, gap_ms), out_path, ["runDay"])
         finally:

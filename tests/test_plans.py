@@ -17,6 +17,20 @@ def executed(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def scans_outside_cache(plan: str) -> int:
+    """File scans in a printed plan that are not part of a persisted relation's subtree."""
+    outside, cache_depth = 0, None
+    for line in plan.splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        if cache_depth is not None and depth <= cache_depth:
+            cache_depth = None
+        if cache_depth is None and "InMemoryRelation" in line:
+            cache_depth = depth
+        elif cache_depth is None and "FileScan" in line:
+            outside += 1
+    return outside
+
+
 BATCH_JOBS = sorted(n for n in WITH_SQL if not n.startswith("streaming_") and not n.endswith("_incremental"))
 
 
@@ -68,8 +82,10 @@ def test_sessions_shuffle_the_log_once(spark, small_tables):
         plan = executed(searches.sessions(spark, small_tables))
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
-    # The persisted rows print under each of their readers, each copy with the one log scan.
-    assert plan.count("FileScan parquet") == plan.count("InMemoryRelation") >= 1
-    # Exchanges by (context, chunk): one for the rows, one for the per-chunk summaries joined back.
+    # The log is scanned only inside the persisted rows (printed under each of their readers).
+    assert "InMemoryRelation" in plan and scans_outside_cache(plan) == 0
+    assert scans_outside_cache(executed(searches.searches(spark, small_tables))) == 1
+    # Exchanges by (context, chunk): one for the rows, plus one for the per-chunk summaries unless
+    # their measured size lets them be broadcast instead.
     shuffles = set(re.findall(r"hashpartitioning\(_ctx#\d+, _chunk#\d+L, \d+\), ENSURE_REQUIREMENTS, \[plan_id=(\d+)", plan))
-    assert len(shuffles) == 2
+    assert 1 <= len(shuffles) <= 2
