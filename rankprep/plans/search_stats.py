@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rankprep.functions.timecols import utc_date
-from rankprep.operators.extract import CONTEXT, search_rows
+from rankprep.operators.extract import search_rows
 from rankprep.operators.quality import daily_quality, reasons
 from rankprep.operators.scope import ALL, Scope
 from rankprep.operators.sessions import session_ids, session_rollup
