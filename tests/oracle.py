@@ -10,6 +10,10 @@ from collections import Counter
 
 import duckdb
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from rankprep.functions.timecols import wall_clock
 
 TABLES = ["search_log", "detail_log", "hotel_bookings", "confirmed_stays", "listed_hotels"]
 
@@ -65,7 +69,10 @@ def assert_same(spark_df: DataFrame, sql: str, tables: str, places: int = 6) ->
     con = duck(tables)
     rel = con.sql(sql)
     assert [c.lower() for c in spark_df.columns] == [c.lower() for c in rel.columns], (spark_df.columns, rel.columns)
-    got = multiset(spark_df.collect(), places)
+    # Instants come back from Spark as naive local times of this process; compare them as UTC.
+    utc = [wall_clock(F.col(f.name), "+00:00").alias(f.name) if isinstance(f.dataType, T.TimestampType)
+           else F.col(f.name) for f in spark_df.schema.fields]
+    got = multiset(spark_df.select(*utc).collect(), places)
     want = multiset(rel.fetchall(), places)
     if got != want:
         extra = list((got - want).items())[:5]
