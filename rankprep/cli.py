@@ -25,6 +25,7 @@ from rankprep.runtime import build_session
 from rankprep.sources.stays_csv import read_stays_csv
 from rankprep.sources.tables import read_table
 from rankprep.streaming import jobs as streams
+from rankprep.streaming import sessions_stream
 from rankprep.streaming.upserts import compact
 
 
@@ -140,6 +141,11 @@ def run_compact_hourly(spark: SparkSession, args) -> None:
     print(f"hourly snapshot covers batches up to {upto}")
 
 
+def run_compact_sessions(spark: SparkSession, args) -> None:
+    upto = sessions_stream.compact(spark, args.out)
+    print(f"session snapshot covers batches up to {upto}")
+
+
 JOBS = {
     "search-extract": run_search_extract,
     "search-sessions": run_search_sessions,
@@ -161,6 +167,7 @@ JOBS = {
     "stream-sessions": run_stream_sessions,
     "compact-ledger": run_compact_ledger,
     "compact-hourly-searches": run_compact_hourly,
+    "compact-sessions": run_compact_sessions,
 }
 
 
@@ -196,7 +203,7 @@ def main(argv: list[str] | None = None) -> None:
         raise SystemExit("--progress is required for the daily and monthly jobs")
     if args.job.startswith("stream-") and not args.checkpoint:
         raise SystemExit("--checkpoint is required for streams")
-    if args.job.startswith("compact-") and not args.snapshots:
+    if args.job in ("compact-ledger", "compact-hourly-searches") and not args.snapshots:
         raise SystemExit("--snapshots is required for compaction")
     if args.job == "stream-hourly-searches" and not args.staging:
         raise SystemExit("--staging is required for this stream")
