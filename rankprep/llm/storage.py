@@ -1,0 +1,18 @@
+"""Tables and files that a job keeps in the shared work folder between its steps."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from rankprep.runtime import fresh_dir
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder under the shared work folder and return the table read from it.
+
+    Later steps then start from files that every executor can read: a lost executor costs a
+    reread, and a table that several branches use is computed once.
+    """
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
