@@ -141,6 +141,8 @@ def fit_toxicity(labelled: DataFrame, most_rows: int = 15_000) -> ToxicityModel:
         extract, "place long, features binary, toxic int")
     row = extracted.repartition(1).sortWithinPartitions("place", "features").mapInArrow(
         learn, "places binary, weights binary, intercept double").first()
+    if row is None:
+        return ToxicityModel(np.zeros(0, np.int32), np.zeros(0, np.float32), 0.0)
     return ToxicityModel(np.frombuffer(row.places, "<i4"), np.frombuffer(row.weights, "<f4"), row.intercept)
 
 
