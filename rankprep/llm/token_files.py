@@ -4,8 +4,8 @@ The documents, in ascending ``doc_id`` order, form one line of ids cut into shar
 documents. A shard is two Arrow IPC files:
 
 - ``sequences-N.arrow``: record batches of ``SEQUENCES_PER_BATCH`` rows; ``tokens`` and ``mask`` are
-  fixed-size lists, so sequence ``i`` lies at a known place of a known batch. The mask is 1 on ids of
-  documents and 0 on the padding after the shard's last id.
+  fixed-size lists, so sequence ``i`` lies at a known place of a known batch. The mask, one bit an id,
+  is true on ids of documents and false on the padding after the shard's last id.
 - ``documents-N.arrow``: ``doc_id``, ``start`` (ids of the shard before it) and ``n_tokens``.
 """
 
@@ -33,7 +33,7 @@ _DOCUMENTS = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_token
 
 
 def _sequence_schema(length: int, id_type: pa.DataType) -> pa.Schema:
-    return pa.schema([("tokens", pa.list_(id_type, length)), ("mask", pa.list_(pa.uint8(), length))])
+    return pa.schema([("tokens", pa.list_(id_type, length)), ("mask", pa.list_(pa.bool_(), length))])
 
 
 class _ArrowFile:
@@ -73,8 +73,8 @@ class _SequenceWriter:
             self._waiting, self._size = [line[whole:]], len(line) - whole
 
     def _write(self, ids: np.ndarray, size: int) -> None:
-        tokens, mask = np.zeros(size, self._id_type), np.zeros(size, np.uint8)
-        tokens[:len(ids)], mask[:len(ids)] = ids, 1
+        tokens, mask = np.zeros(size, self._id_type), np.zeros(size, bool)
+        tokens[:len(ids)], mask[:len(ids)] = ids, True
         columns = [pa.FixedSizeListArray.from_arrays(pa.array(x), self._length) for x in (tokens, mask)]
         self._file.write(pa.record_batch(columns, schema=self._schema))
 
@@ -96,14 +96,11 @@ class TokenShard:
         self._documents = pa.ipc.open_file(files.open_input_file(f"{root}/documents-{shard}.arrow"))
         self.length = self._sequences.schema.field("tokens").type.list_size
 
-    def _column(self, batch: int, column: int) -> np.ndarray:
-        return self._sequences.get_batch(batch).column(column).flatten().to_numpy(zero_copy_only=True)
-
-    def sequence(self, number: int) -> tuple[np.ndarray, np.ndarray]:
+    def sequence(self, number: int) -> tuple[np.ndarray, pa.BooleanArray]:
         """Ids and mask of one sequence."""
         batch, row = divmod(number, SEQUENCES_PER_BATCH)
-        place = slice(row * self.length, (row + 1) * self.length)
-        return self._column(batch, 0)[place], self._column(batch, 1)[place]
+        tokens, mask = self._sequences.get_batch(batch).columns
+        return tokens[row].values.to_numpy(zero_copy_only=True), mask[row].values
 
     def documents(self) -> Iterator[tuple[int, int, list[np.ndarray]]]:
         """``doc_id``, start in the shard and ids of every document, as views of one or more batches."""
@@ -114,7 +111,7 @@ class TokenShard:
                 while start < end:
                     if start // size != at:
                         at = start // size
-                        ids = self._column(at, 0)
+                        ids = self._sequences.get_batch(at).column(0).flatten().to_numpy(zero_copy_only=True)
                     stop = min(end, (at + 1) * size)
                     parts.append(ids[start - at * size:stop - at * size])
                     start = stop
