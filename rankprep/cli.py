@@ -14,8 +14,8 @@ import datetime as dt
 
 from pyspark.sql import SparkSession
 
-from rankprep.operators.extract import (BOOKING_COLUMNS, SEARCH_COLUMNS, conform_booking_ids, extract_details,
-                                        scoped_bookings, search_rows)
+from rankprep.operators.extract import (BOOKING_COLUMNS, EXTRACT_SOURCE, PRICED_SOURCE, SEARCH_COLUMNS,
+                                        conform_booking_ids, extract_details, scoped_bookings, search_rows)
 from rankprep.operators.ledger import LEDGER_COLUMNS, price_bookings
 from rankprep.operators.scope import Scope, filter_day_range, today_in_india
 from rankprep.plans import bookings, details, incremental, popularity, recency, search_stats
@@ -30,17 +30,29 @@ from rankprep.streaming.upserts import compact
 
 
 def _scope(args) -> Scope:
+    return Scope(args.city, args.first, args.last)
+
+
+def _today(args) -> Scope:
+    """The given days, or today: sessions are built daily."""
     today = today_in_india()
     return Scope(args.city, args.first or today, args.last or today)
 
 
+def _whole_months(args) -> Scope:
+    """The months that the given days touch, since a run replaces whole month partitions."""
+    first, last = _scope(args).first_day, _scope(args).last_day
+    next_month = (last.replace(day=1) + dt.timedelta(days=32)).replace(day=1) if last else None
+    return Scope(args.city, first.replace(day=1) if first else None, next_month - dt.timedelta(days=1) if last else None)
+
+
 def run_search_extract(spark: SparkSession, args) -> None:
     df = kept_searches(spark, args.tables, *SEARCH_COLUMNS[1:], scope=_scope(args))
     write_partitioned(df, args.out, ["searchDay"])
 
 
 def run_search_sessions(spark: SparkSession, args) -> None:
-    write_sessions_table(search_stats.session_pages(spark, args.tables, _scope(args)).drop("pages"), args.out)
+    write_sessions_table(search_stats.session_pages(spark, args.tables, _today(args)).drop("pages"), args.out)
 
 
 def run_detail_extract(spark: SparkSession, args) -> None:
@@ -49,13 +61,13 @@ def run_detail_extract(spark: SparkSession, args) -> None:
 
 
 def run_booking_extract(spark: SparkSession, args) -> None:
-    scoped = scoped_bookings(read_table(spark, args.tables, "hotel_bookings"), _scope(args))
+    scoped = scoped_bookings(read_table(spark, args.tables, "hotel_bookings"), EXTRACT_SOURCE, _whole_months(args))
     write_partitioned(conform_booking_ids(scoped, keep_month=True).select(*BOOKING_COLUMNS, "month"),
                       args.out, ["month"])
 
 
 def run_booking_ledger(spark: SparkSession, args) -> None:
-    scoped = scoped_bookings(read_table(spark, args.tables, "hotel_bookings"), _scope(args))
+    scoped = scoped_bookings(read_table(spark, args.tables, "hotel_bookings"), PRICED_SOURCE, _whole_months(args))
     priced = price_bookings(scoped, read_table(spark, args.tables, "listed_hotels"))
     write_partitioned(priced.select(*LEDGER_COLUMNS, "month"), args.out, ["month"])
 
@@ -105,8 +117,7 @@ def run_monthly_ledger(spark: SparkSession, args) -> None:
 
 
 def _stream_options(args) -> streams.StreamOptions:
-    return streams.StreamOptions(max_files_per_trigger=args.max_files, processing_time=args.processing_time,
-                                 lateness=args.lateness)
+    return streams.StreamOptions(max_files_per_trigger=args.max_files, processing_time=args.processing_time)
 
 
 def run_stream_searches(spark: SparkSession, args) -> None:
@@ -192,7 +203,6 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--staging", default=None, help="staged searches of the hourly stream")
     p.add_argument("--max-files", type=int, default=None, help="input files per micro-batch")
     p.add_argument("--processing-time", default=None, help="run continuously with this trigger interval")
-    p.add_argument("--lateness", default=streams.DEFAULT_LATENESS)
     p.add_argument("--snapshots", default=None, help="snapshot folder of an upsert table (compact jobs)")
     return p
 

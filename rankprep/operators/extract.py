@@ -107,16 +107,24 @@ BOOKING_COLUMNS = ["bookingid", "bookingTime", "vcid", "vhid", "flavour", "check
                    "rooms", "adults", "children", "userId", "email", "trackingId", "status", "paymode"]
 
 
-def scoped_bookings(bookings: DataFrame, scope: Scope = ALL) -> DataFrame:
-    """Tracked bookings in scope, one per ``bookingid``, all ledger columns kept.
+# Columns that the ledger rules and the roll-ups of priced bookings use.
+PRICED_SOURCE = ["bookingid", "month", "day", "voyagercityid", "voyagerhotelid", "status", "paymode", "vendor",
+                 "hotel_country", "is_akb", "room_nights", "grand_total", "netamt", "bookingcharges", "vendor_amount",
+                 "totaltaxcharges", "totaltaxcharges_pah"]
+EXTRACT_SOURCE = ["bookingid", "month", "bookingdate", "voyagercityid", "voyagerhotelid", "flavour", "checkin", "checkout",
+                  "rooms", "adults", "children", "uid", "email", "tid", "status", "paymode"]
 
-    Both the month and the day bounds are applied, so month partitions are pruned too.
+
+def scoped_bookings(bookings: DataFrame, columns: list[str], scope: Scope = ALL) -> DataFrame:
+    """Tracked bookings in scope, one per ``bookingid``, with the given columns (``bookingid`` among them).
+
+    Copies repeat every column, so they are dropped as repeated rows of the needed columns alone. Both the month and the day bounds are applied, so month partitions are pruned too.
     """
     df = filter_month_range(bookings, scope)
     df = filter_day_range(df, scope)
     df = filter_city(df, "voyagercityid", scope.city)
     df = filter_tracked(df, "tid")
-    return df.distinct()
+    return df.select(*columns).distinct()
 
 
 def conform_booking_ids(bookings: DataFrame, keep_month: bool = False) -> DataFrame:
@@ -137,4 +145,4 @@ def conform_booking_ids(bookings: DataFrame, keep_month: bool = False) -> DataFr
 
 def extract_bookings(bookings: DataFrame, scope: Scope = ALL) -> DataFrame:
     """The bookings extract: tracked bookings, no status filter and no time-zone shift."""
-    return conform_booking_ids(scoped_bookings(bookings, scope))
+    return conform_booking_ids(scoped_bookings(bookings, EXTRACT_SOURCE, scope))

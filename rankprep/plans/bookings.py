@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankprep.functions.ledger_rules import DEFAULT_RATES, RateCard
-from rankprep.operators.extract import BOOKING_COLUMNS, conform_booking_ids, scoped_bookings
+from rankprep.operators.extract import BOOKING_COLUMNS, PRICED_SOURCE, extract_bookings, scoped_bookings
 from rankprep.operators.ledger import LEDGER_COLUMNS, price_bookings
 from rankprep.operators.popularity import capped_scores, count_outliers, group_fences, log_scale
 from rankprep.operators.quality import reasons
@@ -43,14 +43,13 @@ def distinct_bookings(spark: SparkSession, tables_dir: str, *columns: str) -> Da
 
 def booking_extract(spark: SparkSession, tables_dir: str, scope: Scope = ALL) -> DataFrame:
     """Tracked bookings of a city and date range with conformed id names and types."""
-    scoped = scoped_bookings(read_table(spark, tables_dir, "hotel_bookings"), scope)
-    return conform_booking_ids(scoped).select(*BOOKING_COLUMNS)
+    return extract_bookings(read_table(spark, tables_dir, "hotel_bookings"), scope).select(*BOOKING_COLUMNS)
 
 
 def priced_bookings(spark: SparkSession, tables_dir: str, scope: Scope = ALL,
                     rates: RateCard = DEFAULT_RATES) -> DataFrame:
-    """Tracked bookings in scope with every booking column and the ledger columns."""
-    scoped = scoped_bookings(read_table(spark, tables_dir, "hotel_bookings"), scope)
+    """Tracked bookings in scope with the columns that pricing uses and the ledger columns."""
+    scoped = scoped_bookings(read_table(spark, tables_dir, "hotel_bookings"), PRICED_SOURCE, scope)
     return price_bookings(scoped, read_table(spark, tables_dir, "listed_hotels"), rates)
 
 

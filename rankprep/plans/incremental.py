@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankprep.functions.ledger_rules import DEFAULT_RATES, RateCard
-from rankprep.operators.extract import CONTEXT, search_rows
+from rankprep.operators.extract import CONTEXT, PRICED_SOURCE, search_rows
 from rankprep.operators.ledger import LEDGER_COLUMNS, price_bookings
 from rankprep.operators.scope import filter_tracked
 from rankprep.operators.sessions import DEFAULT_GAP_MS, chunk_windows, ids_from_chunks, keep, session_rollup
@@ -40,6 +40,12 @@ def _pending(values: list, done: set[str], limit: int | None) -> list:
     return todo[:limit] if limit else todo
 
 
+def _groups(values: list, size: int) -> list[list]:
+    """Partitions to process and record together: a stopped run loses at most one group."""
+    return [values[i:i + size] for i in range(0, len(values), size)]
+
+
+DAYS_AT_ONCE, MONTHS_AT_ONCE = 14, 12
 DAY_KEYS = ["runDay", *CONTEXT]
 
 
@@ -59,20 +65,20 @@ def run_daily_sessions(spark: SparkSession, tables_dir: str, out_path: str, prog
     """Process day partitions not yet finished; returns the days processed by this run."""
     log = read_table(spark, tables_dir, "search_log")
     todo = _pending(_partition_values(log, "day"), finished_units(spark, progress_path), max_days)
-    if todo:
-        windowed = keep(daily_session_windows(log, todo, gap_ms))
+    for days in _groups(todo, DAYS_AT_ONCE):
+        windowed = keep(daily_session_windows(log, days, gap_ms))
         try:
             write_partitioned(daily_sessions(windowed, gap_ms), out_path, ["runDay"])
         finally:
             windowed.unpersist()
-        record_units(spark, progress_path, [str(d) for d in todo])
+        record_units(spark, progress_path, [str(d) for d in days])
     return todo
 
 
 def monthly_ledger(bookings: DataFrame, listed: DataFrame, months: list[int],
                    rates: RateCard = DEFAULT_RATES) -> DataFrame:
     """Ledger rows of each listed month partition, tagged ``runMonth``."""
-    scoped = filter_tracked(bookings.where(F.col("month").isin(*months)), "tid").distinct()
+    scoped = filter_tracked(bookings.where(F.col("month").isin(*months)), "tid").select(*PRICED_SOURCE).distinct()
     return price_bookings(scoped, listed, rates).withColumn("runMonth", F.col("month")).select(*LEDGER_OUTPUT)
 
 
@@ -81,10 +87,10 @@ def run_monthly_ledger(spark: SparkSession, tables_dir: str, out_path: str, prog
     """Process month partitions not yet finished; returns the months processed by this run."""
     bookings = read_table(spark, tables_dir, "hotel_bookings")
     todo = _pending(_partition_values(bookings, "month"), finished_units(spark, progress_path), max_months)
-    if todo:
-        listed = read_table(spark, tables_dir, "listed_hotels")
-        write_partitioned(monthly_ledger(bookings, listed, todo, rates), out_path, ["runMonth"])
-        record_units(spark, progress_path, [str(m) for m in todo])
+    listed = read_table(spark, tables_dir, "listed_hotels")
+    for months in _groups(todo, MONTHS_AT_ONCE):
+        write_partitioned(monthly_ledger(bookings, listed, months, rates), out_path, ["runMonth"])
+        record_units(spark, progress_path, [str(m) for m in months])
     return todo
 
 

@@ -44,3 +44,11 @@ def test_search_quarantine_and_accepted_extract_cover_every_search(spark, odd_ta
     ids = read_table(spark, odd_tables, "search_log").select("search_id").distinct()
     assert held.count() + flat.count() == ids.count()
     assert held.union(flat).distinct().count() == ids.count()
+
+
+def test_a_single_day_does_not_cut_its_month(spark, odd_tables):
+    out = tempfile.mkdtemp(prefix="cli-") + "/ledger"
+    main(["booking-ledger", "--tables", odd_tables, "--out", out])
+    everything = spark.read.parquet(out).count()
+    main(["booking-ledger", "--tables", odd_tables, "--out", out, "--first", "2026-06-15", "--last", "2026-06-15"])
+    assert spark.read.parquet(out).count() == everything

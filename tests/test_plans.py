@@ -1,7 +1,6 @@
 """Physical-plan properties: no Python on executors, pruning, partial top-k, one full shuffle."""
 
 import datetime as dt
-import re
 import tempfile
 
 import pytest
@@ -17,20 +16,6 @@ def executed(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def scans_outside_cache(plan: str) -> int:
-    """File scans in a printed plan that are not part of a persisted relation's subtree."""
-    outside, cache_depth = 0, None
-    for line in plan.splitlines():
-        depth = len(line) - len(line.lstrip(" :+-"))
-        if cache_depth is not None and depth <= cache_depth:
-            cache_depth = None
-        if cache_depth is None and "InMemoryRelation" in line:
-            cache_depth = depth
-        elif cache_depth is None and "FileScan" in line:
-            outside += 1
-    return outside
-
-
 BATCH_JOBS = sorted(n for n in WITH_SQL if not n.startswith("streaming_") and not n.endswith("_incremental"))
 
 
@@ -76,16 +61,26 @@ def test_top_k_is_limited_before_the_shuffle(spark, small_tables):
     assert "WindowGroupLimit" in plan
 
 
-def test_sessions_shuffle_the_log_once(spark, small_tables):
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        plan = executed(searches.sessions(spark, small_tables))
-    finally:
-        spark.conf.set("spark.sql.adaptive.enabled", "true")
-    # The log is scanned only inside the persisted rows (printed under each of their readers).
-    assert "InMemoryRelation" in plan and scans_outside_cache(plan) == 0
-    assert scans_outside_cache(executed(searches.searches(spark, small_tables))) == 1
-    # Exchanges by (context, chunk): one for the rows, plus one for the per-chunk summaries unless
-    # their measured size lets them be broadcast instead.
-    shuffles = set(re.findall(r"hashpartitioning\(_ctx#\d+, _chunk#\d+L, \d+\), ENSURE_REQUIREMENTS, \[plan_id=(\d+)", plan))
-    assert 1 <= len(shuffles) <= 2
+def scanned_columns(df) -> list[str]:
+    return [part.split("\n")[0] for part in executed(df).split("ReadSchema: ")[1:]]
+
+
+def test_sessions_cache_nothing_and_summarize_a_narrow_read(spark, small_tables):
+    spark.catalog.clearCache()
+    df = searches.sessions(spark, small_tables)
+    assert "InMemoryRelation" not in executed(df)
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
+
+
+def test_priced_rollups_do_not_read_guest_columns(spark, small_tables):
+    scans = scanned_columns(bookings.vendor_monthly_margin(spark, small_tables))
+    assert scans and not any("email" in scan or "uid" in scan for scan in scans)
+
+
+def test_new_files_appear_in_a_second_call(spark, small_tables):
+    folder = tempfile.mkdtemp(prefix="landing-")
+    log = read_table(spark, small_tables, "search_log")
+    log.where("day <= '2026-06-10'").write.parquet(table_path(folder, "search_log"))
+    before = searches.search_session_ids(spark, folder).count()
+    log.where("day > '2026-06-10'").write.mode("append").parquet(table_path(folder, "search_log"))
+    assert before < searches.search_session_ids(spark, folder).count() == searches.searches(spark, small_tables).count()
