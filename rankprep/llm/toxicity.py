@@ -26,7 +26,7 @@ _WORD = re.compile(r"\w+")
 class _WordCodes(dict):
     def __missing__(self, word: str) -> int:
         code = zlib.crc32(word.encode("utf-8", "replace"))
-        if len(self) < 1_000_000:
+        if len(self) < 200_000:
             self[word] = code
         return code
 
