@@ -3,7 +3,7 @@
 Vectors are dealt to lists around centroids, and a query probes the lists nearest to it. Within a list
 the vectors are rotated at random and scanned in blocks of columns: after each block a hypothesis test
 on the partial products abandons candidates that would need an unlikely rest to reach the query's
-nearest so far. The products of the survivors are computed in full on the original vectors.
+nearest so far (at first, a product that enough sampled members of its lists are known to reach). The products of the survivors are computed in full on the original vectors.
 """
 
 from __future__ import annotations
@@ -24,20 +24,51 @@ SEED = 5
 BLOCK = 16  # columns scanned between two tests
 DOUBT = 3.0  # standard deviations below the expected partial product at which a candidate is abandoned
 TILE = 2048
+MEMBERS = 8000  # sampled vectors that give each query its first threshold
+
+
+def hopeless(partial: np.ndarray, done: int, width: int, border: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Whether the products of the first ``done`` columns make it unlikely that the whole products reach the border."""
+    return partial < border * done / width - DOUBT * np.sqrt(done * (width - done) / width ** 3) * lengths
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """Centroids of the lists, the lists that each query probes, and the rotation."""
+    """Centroids of the lists, the lists that each query probes, the rotation, and some members of the lists."""
 
     centroids: np.ndarray
     probes: int
     rotation: np.ndarray
+    members: np.ndarray
+    member_lists: np.ndarray
 
     def lists(self, vectors: np.ndarray, count: int) -> np.ndarray:
         """The ``count`` lists nearest to each vector by direction."""
         return np.argsort(-(vectors @ self.centroids.T), axis=1, kind="stable")[:, :count]
 
+    def borders(self, queries: np.ndarray, probed: np.ndarray, k: int) -> np.ndarray:
+        """A product to ask of each query's candidates from the start: at least ``k`` of them reach it and pass the tests.
+
+        It is the ``2 k``-th largest among the known members of the probed lists. Where the tests would abandon too
+        many of those members, or too few are known, the query starts without a border.
+        """
+        border = np.full(len(queries), -np.inf)
+        turned, norms, width = self.members @ self.rotation, np.linalg.norm(self.members, axis=1), self.members.shape[1]
+        for at in range(0, len(queries) if len(self.members) > 2 * k else 0, 512):
+            asked = queries[at:at + 512]
+            open_lists = np.zeros((len(asked), len(self.centroids)), bool)
+            np.put_along_axis(open_lists, probed[at:at + 512], True, axis=1)
+            products = np.where(open_lists[:, self.member_lists], asked @ self.members.T, -np.inf)
+            near = np.argpartition(-products, 2 * k, axis=1)[:, :2 * k + 1]
+            least = np.take_along_axis(products, near, axis=1).min(axis=1)
+            steps = (asked @ self.rotation)[:, None, :] * turned[near]
+            lengths = np.linalg.norm(asked, axis=1)[:, None] * norms[near]
+            passing = np.ones(near.shape, bool)
+            for done in range(BLOCK, width, BLOCK):
+                passing &= ~hopeless(steps[:, :, :done].sum(axis=2), done, width, least[:, None], lengths)
+            border[at:at + 512] = np.where(passing.sum(axis=1) > k, least, -np.inf)  # one of them may be the query itself
+        return border
+
 
 def fit_index(sample: np.ndarray, vectors: int, k: int, target: float = 0.97) -> VectorIndex:
     """Cluster a sample by direction and choose the probes.
@@ -56,7 +87,11 @@ def fit_index(sample: np.ndarray, vectors: int, k: int, target: float = 0.97) ->
         sizes = np.linalg.norm(sums, axis=1, keepdims=True)
         centroids = np.where(sizes > 0, sums / np.maximum(sizes, 1e-300), centroids)
     rotation = np.linalg.qr(random.standard_normal((sample.shape[1],) * 2))[0]
-    index = VectorIndex(centroids, count, rotation)
+    order = np.sort(units @ centroids.T, axis=1)
+    # A vector halfway between two centroids may be dealt to either list, so it is no known member.
+    clear = np.flatnonzero(order[:, -1] - order[:, -2] > 1e-9 if count > 1 else np.ones(len(units), bool))[:MEMBERS]
+    members = sample[clear], np.argmax(units[clear] @ centroids.T, axis=1)
+    index = VectorIndex(centroids, count, rotation, *members)
     asked = np.arange(min(500, len(sample)))
     products = sample[asked] @ sample.T
     products[asked, asked] = -np.inf
@@ -65,40 +100,54 @@ def fit_index(sample: np.ndarray, vectors: int, k: int, target: float = 0.97) ->
     own = np.argmax(units @ centroids.T, axis=1)
     ranks = np.sort(np.take_along_axis(place, own[found], axis=1).ravel())
     probes = int(ranks[min(len(ranks) - 1, int(target * len(ranks)))]) + 1 if len(ranks) else count
-    return VectorIndex(centroids, min(count, probes), rotation)
+    return VectorIndex(centroids, min(count, probes), rotation, *members)
+
 
+def best_pairs(query: np.ndarray, ids: np.ndarray, products: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The ``k`` largest products of each query, ties to the smaller id and repeated rows once, with their rank from 0."""
+    order = np.lexsort((ids, -products, query))
+    query, ids, products = query[order], ids[order], products[order]
+    again = np.zeros(len(query), bool)
+    again[1:] = (query[1:] == query[:-1]) & (ids[1:] == ids[:-1]) & (products[1:] == products[:-1])
+    query, ids, products = query[~again], ids[~again], products[~again]
+    rank = np.arange(len(query)) - np.searchsorted(query, query)
+    return query[rank < k], ids[rank < k], products[rank < k], rank[rank < k]
 
-def scan_tile(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, rotation: np.ndarray, k: int) -> list[tuple]:
-    """The up to ``k`` nearest candidates of each query in one tile: query, candidate, product."""
-    turned, asked = vectors @ rotation, queries @ rotation
+
+def scan_tile(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, border: np.ndarray, rotation: np.ndarray,
+              k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The up to ``k`` nearest candidates of each query in one tile that reach its ``border``: queries, candidates, products.
+
+    The first blocks of columns are multiplied as whole matrices; once few pairs are left, only those go on.
+    """
+    turned, asked, border = vectors @ rotation, queries @ rotation, border.copy()
     width = turned.shape[1]
     norms, query_norms = np.linalg.norm(vectors, axis=1), np.linalg.norm(queries, axis=1)
-    border = np.full(len(queries), -np.inf)
-    found: list[list[tuple[float, int]]] = [[] for _ in queries]
-    for at in range(0, len(ids), 256):
-        rows = slice(at, at + 256)
-        partial = asked[:, :BLOCK] @ turned[rows, :BLOCK].T
-        query, candidate = np.nonzero(query_ids[:, None] != ids[None, rows])
-        partial = partial[query, candidate]
-        for done in range(BLOCK, width, BLOCK):
-            spread = np.sqrt(done * (width - done) / width ** 3) * query_norms[query] * norms[rows][candidate]
-            alive = ~(partial < border[query] * done / width - DOUBT * spread)
-            query, candidate = query[alive], candidate[alive]
-            block = slice(done, done + BLOCK)
-            partial = partial[alive] + np.einsum("ij,ij->i", asked[query, block], turned[rows][candidate, block])
-        near = partial >= border[query] - 1e-9 * query_norms[query] * norms[rows][candidate]
-        query, candidate = query[near], candidate[near]
+
+    found = []
+    for at in range(0, len(ids), 512):
+        rows = slice(at, at + 512)
+        alive = query_ids[:, None] != ids[None, rows]
+        lengths = query_norms[:, None] * norms[None, rows]
+        partial, done = np.zeros(alive.shape), 0
+        while done < width and 8 * np.count_nonzero(alive) > alive.size:
+            partial += asked[:, done:done + BLOCK] @ turned[rows, done:done + BLOCK].T
+            done = min(width, done + BLOCK)
+            alive &= ~hopeless(partial, done, width, border[:, None] - 1e-9 * lengths, lengths)
+        query, candidate = np.nonzero(alive)
+        partial, lengths = partial[query, candidate], lengths[query, candidate]
+        while done < width and len(query):
+            partial = partial + np.einsum("ij,ij->i", asked[query, done:done + BLOCK], turned[rows][candidate, done:done + BLOCK])
+            done = min(width, done + BLOCK)
+            left = ~hopeless(partial, done, width, border[query] - 1e-9 * lengths, lengths)
+            query, candidate, partial, lengths = query[left], candidate[left], partial[left], lengths[left]
         exact = (queries[query] * vectors[rows][candidate]).sum(axis=1)
-        order = np.lexsort((ids[rows][candidate], -exact, query))
-        query, candidate, exact = query[order], candidate[order], exact[order]
-        starts = np.searchsorted(query, np.arange(len(queries) + 1))
-        for number in np.unique(query):
-            new = slice(starts[number], min(starts[number] + k, starts[number + 1]))
-            merged = found[number] + list(zip((-exact[new]).tolist(), ids[rows][candidate[new]].tolist()))
-            found[number] = sorted(merged)[:k]
-            if len(found[number]) == k:
-                border[number] = -found[number][-1][0]
-    return [(int(query_ids[i]), vec_id, -score) for i, best in enumerate(found) for score, vec_id in best]
+        query, near, exact, rank = best_pairs(query, ids[rows][candidate], exact, k)
+        found.append((query, near, exact))
+        last = rank == k - 1
+        border[query[last]] = np.maximum(border[query[last]], exact[last])
+    query, near, exact, _ = best_pairs(*(np.concatenate(parts) for parts in zip(*found)), k)
+    return query_ids[query], near, exact
 
 
 def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, k: int = 20, most_sampled: int = 20_000) -> DataFrame:
@@ -115,7 +164,7 @@ def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, k: int = 20, m
     result = "query_id long, vec_id long, score double"
     total = base.count()
     share = min(1.0, most_sampled / max(1, total))
-    sample = base.filter(F.shiftrightunsigned(F.xxhash64("vec_id"), 11) < share * float(1 << 53)).select("embedding").toArrow()
+    sample = base.filter(F.shiftrightunsigned(F.xxhash64("vec_id"), 11) < share * float(1 << 53)).dropDuplicates(["vec_id"]).orderBy("vec_id").select("embedding").toArrow()
     if not sample.num_rows:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     index = spark.sparkContext.broadcast(fit_index(matrix(sample["embedding"]), total, k))
@@ -124,25 +173,27 @@ def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, k: int = 20, m
         def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 if batch.num_rows:
-                    lists = index.value.lists(matrix(batch.column(1)), index.value.probes if probing else 1)
-                    yield pa.record_batch([*batch.columns, pa.array(list(lists.astype(np.int32)), pa.list_(pa.int32()))], names=["vec_id", "embedding", "lists"])
+                    vectors = matrix(batch.column(1))
+                    lists = index.value.lists(vectors, index.value.probes if probing else 1)
+                    border = index.value.borders(vectors, lists, k) if probing else np.zeros(len(vectors))
+                    yield pa.record_batch([*batch.columns, pa.array(border), pa.array(list(lists.astype(np.int32)), pa.list_(pa.int32()))],
+                                          names=["vec_id", "embedding", "border", "lists"])
 
         kind = rows.schema["embedding"].dataType.simpleString()
-        dealt = rows.mapInArrow(deal, f"vec_id long, embedding {kind}, lists array<int>")
-        return tiled(written(dealt.select("vec_id", "embedding", F.explode("lists").alias("list")), "vector-lists"), "list", "vec_id", TILE)
+        dealt = rows.mapInArrow(deal, f"vec_id long, embedding {kind}, border double, lists array<int>")
+        return tiled(written(dealt.select("vec_id", "embedding", "border", F.explode("lists").alias("list")), "vector-lists"), "list", "vec_id", TILE)
 
     def scan(left: pa.Table, right: pa.Table) -> pa.Table:
-        rows = scan_tile(left["vec_id"].to_numpy(), matrix(left["embedding"]), right["vec_id"].to_numpy(), matrix(right["embedding"]),
-                         index.value.rotation, k) if left.num_rows and right.num_rows else []
-        columns = zip(*rows) if rows else ([], [], [])
+        columns = scan_tile(left["vec_id"].to_numpy(), matrix(left["embedding"]), right["vec_id"].to_numpy(), matrix(right["embedding"]),
+                            right["border"].to_numpy(), index.value.rotation, k) if left.num_rows and right.num_rows else ([], [], [])
         return pa.table([pa.array(x, kind) for x, kind in zip(columns, (pa.int64(), pa.int64(), pa.float64()))], names=["query_id", "vec_id", "score"])
 
     held, probing = listed(base, False), listed(asked, True)
     # Every tile of a list meets every tile of the queries that probe it.
     held_tiles = held.select("list", F.col("tiles").alias("_held")).distinct()
     asked_tiles = probing.select("list", F.col("tiles").alias("_asked")).distinct()
-    left = held.join(asked_tiles, "list").select("list", "tile", F.explode(F.sequence(F.lit(0), F.col("_asked") - 1)).alias("other"), "vec_id", "embedding")
-    right = probing.join(held_tiles, "list").select("list", F.explode(F.sequence(F.lit(0), F.col("_held") - 1)).alias("tile"), F.col("tile").alias("other"), "vec_id", "embedding").toDF(*left.columns)
+    left = held.join(asked_tiles, "list").select("list", "tile", F.explode(F.sequence(F.lit(0), F.col("_asked") - 1)).alias("other"), "vec_id", "embedding", "border")
+    right = probing.join(held_tiles, "list").select("list", F.explode(F.sequence(F.lit(0), F.col("_held") - 1)).alias("tile"), F.col("tile").alias("other"), "vec_id", "embedding", "border").toDF(*left.columns)
     keys = ["list", "tile", "other"]
     found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(scan, result).distinct()
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
