@@ -12,15 +12,16 @@ from __future__ import annotations
 import argparse
 import datetime as dt
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 from rankprep.operators.extract import (BOOKING_COLUMNS, EXTRACT_SOURCE, PRICED_SOURCE, SEARCH_COLUMNS,
                                         conform_booking_ids, extract_details, scoped_bookings, search_rows)
 from rankprep.operators.ledger import LEDGER_COLUMNS, price_bookings
-from rankprep.operators.scope import Scope, filter_day_range, today_in_india
+from rankprep.operators.scope import Scope, filter_day_range, month_number, today_in_india
 from rankprep.plans import bookings, details, incremental, popularity, recency, search_stats
 from rankprep.plans.searches import kept_searches
-from rankprep.plans.sinks import write_partitioned, write_sessions_table, write_table
+from rankprep.plans.sinks import write_city, write_partitioned, write_sessions_table, write_table
 from rankprep.runtime import build_session
 from rankprep.sources.stays_csv import read_stays_csv
 from rankprep.sources.tables import read_table
@@ -46,30 +47,41 @@ def _whole_months(args) -> Scope:
     return Scope(args.city, first.replace(day=1) if first else None, next_month - dt.timedelta(days=1) if last else None)
 
 
+def _days(scope: Scope, day: str) -> Column:
+    """Whether a written day partition lies in the scope's days."""
+    first, last = scope.first_day or dt.date.min, scope.last_day or dt.date.max
+    return F.col(day).between(F.lit(first.isoformat()).cast("date"), F.lit(last.isoformat()).cast("date"))
+
+
+def _months(scope: Scope) -> Column:
+    return F.col("month").between(month_number(scope.first_day or dt.date.min), month_number(scope.last_day or dt.date.max))
+
+
 def run_search_extract(spark: SparkSession, args) -> None:
     df = kept_searches(spark, args.tables, *SEARCH_COLUMNS[1:], scope=_scope(args))
-    write_partitioned(df, args.out, ["searchDay"])
+    write_city(df, args.out, ["searchDay"], args.city, _days(_scope(args), "searchDay"))
 
 
 def run_search_sessions(spark: SparkSession, args) -> None:
-    write_sessions_table(search_stats.session_pages(spark, args.tables, _today(args)).drop("pages"), args.out)
+    write_sessions_table(search_stats.session_pages(spark, args.tables, _today(args)).drop("pages"), args.out,
+                         args.city, _days(_today(args), "sourceDay"))
 
 
 def run_detail_extract(spark: SparkSession, args) -> None:
     df = extract_details(read_table(spark, args.tables, "detail_log"), _scope(args), keep_day=True)
-    write_partitioned(df, args.out, ["day"])
+    write_city(df, args.out, ["day"], args.city, _days(_scope(args), "day"))
 
 
 def run_booking_extract(spark: SparkSession, args) -> None:
     scoped = scoped_bookings(read_table(spark, args.tables, "hotel_bookings"), EXTRACT_SOURCE, _whole_months(args))
-    write_partitioned(conform_booking_ids(scoped, keep_month=True).select(*BOOKING_COLUMNS, "month"),
-                      args.out, ["month"])
+    write_city(conform_booking_ids(scoped, keep_month=True).select(*BOOKING_COLUMNS, "month"),
+               args.out, ["month"], args.city, _months(_whole_months(args)))
 
 
 def run_booking_ledger(spark: SparkSession, args) -> None:
     scoped = scoped_bookings(read_table(spark, args.tables, "hotel_bookings"), PRICED_SOURCE, _whole_months(args))
     priced = price_bookings(scoped, read_table(spark, args.tables, "listed_hotels"))
-    write_partitioned(priced.select(*LEDGER_COLUMNS, "month"), args.out, ["month"])
+    write_city(priced.select(*LEDGER_COLUMNS, "month"), args.out, ["month"], args.city, _months(_whole_months(args)))
 
 
 def run_booking_quarantine(spark: SparkSession, args) -> None:
@@ -186,7 +198,7 @@ def parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="rankprep", description=__doc__,
                                 formatter_class=argparse.RawDescriptionHelpFormatter)
     p.add_argument("job", choices=sorted(JOBS))
-    p.add_argument("--tables", required=True, help="folder holding the input tables")
+    p.add_argument("--tables", required=True, help="folder holding the input tables, or catalog:<schema>")
     p.add_argument("--out", required=True, help="output table path")
     p.add_argument("--master", default=None, help="Spark master; omit when submitted to a cluster")
     p.add_argument("--city", default=None)

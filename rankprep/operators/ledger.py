@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankprep.functions import ledger_rules as R
-from rankprep.operators.joins import broadcast_if_small
 
 LEDGER_COLUMNS = ["bookingid", "vcid", "vhid", "vendor", "status", "paymode", "supply_margin",
                   "final_amt", "final_net_amt", "confirmed_bookings", "cancelled_bookings", "gmv", "margin"]
@@ -17,11 +16,13 @@ PREFIX_DIGITS = 15
 def mark_listed(bookings: DataFrame, listed_prefixes: DataFrame, rates: R.RateCard = R.DEFAULT_RATES) -> DataFrame:
     """Add ``_listed``: the preferred-list vendor's booking is at a hotel whose id prefix is listed.
 
-    The list is joined as a (size-checked) broadcast; only that vendor's rows carry a key.
+    Spark broadcasts the list when its measured size allows. Only that vendor's rows can match; the others
+    get one of many keys that no prefix equals, so a shuffle join spreads them.
     """
-    prefixes = broadcast_if_small(listed_prefixes.select(F.col("hotel_prefix").alias("_prefix")).distinct())
+    prefixes = listed_prefixes.select(F.col("hotel_prefix").alias("_prefix")).distinct()
     key = F.when(F.col("vendor") == F.lit(rates.listed_vendor),
                  F.substring(F.col("voyagerhotelid").cast("string"), 1, PREFIX_DIGITS))
+    key = F.coalesce(key, F.concat(F.lit("unlisted "), F.pmod(F.xxhash64("bookingid"), F.lit(10_000)).cast("string")))
     keyed = bookings.withColumn("_key", key)
     return (keyed.join(prefixes, keyed["_key"] == prefixes["_prefix"], "left")
             .withColumn("_listed", F.col("_prefix").isNotNull())

@@ -1,7 +1,7 @@
 """Scheduled jobs that process one day (sessions) or one month (ledger) partition at a time.
 
 Each run finds the partitions present in the source, skips those its progress log lists as
-finished, computes the pending ones in a single Spark job (the partition value is part of the
+finished from the same input files, computes the pending ones in a single Spark job (the partition value is part of the
 grouping key, so partitions never mix), overwrites only their output partitions and then
 records them as finished. A stopped run resumes where it left off, in any order, without gaps
 or doubles.
@@ -30,13 +30,20 @@ SESSION_OUTPUT = ["runDay", *CONTEXT, "sessionId", "searchTime", "hotels"]
 LEDGER_OUTPUT = ["runMonth", *LEDGER_COLUMNS]
 
 
-def _partition_values(df: DataFrame, col: str) -> list:
-    """Distinct partition values of the source (one short row per partition)."""
-    return sorted(r[0] for r in df.select(col).distinct().collect())
+def _partition_units(df: DataFrame, col: str) -> dict:
+    """Partition values of the source in order, each with the text that records it as finished.
 
+    The text names the value and a digest of the files that hold it, so a partition whose files changed
+    is pending again. One short row per partition is collected.
+    """
+    files = df.select(col, "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    digest = F.sum(F.xxhash64("file_path", "file_size", "file_modification_time").cast("decimal(38,0)"))
+    found = files.where(F.col(col).isNotNull()).groupBy(col).agg(digest.alias("files")).collect()
+    return {value: f"{value} {digest}" for value, digest in sorted(found, key=lambda row: row[0])}
 
-def _pending(values: list, done: set[str], limit: int | None) -> list:
-    todo = [v for v in values if str(v) not in done]
+
+def _pending(units: dict, done: set[str], limit: int | None) -> list:
+    todo = [value for value, unit in units.items() if unit not in done]
     return todo[:limit] if limit else todo
 
 
@@ -64,14 +71,15 @@ def run_daily_sessions(spark: SparkSession, tables_dir: str, out_path: str, prog
                        max_days: int | None = None, gap_ms: int = DEFAULT_GAP_MS) -> list[dt.date]:
     """Process day partitions not yet finished; returns the days processed by this run."""
     log = read_table(spark, tables_dir, "search_log")
-    todo = _pending(_partition_values(log, "day"), finished_units(spark, progress_path), max_days)
+    units = _partition_units(log, "day")
+    todo = _pending(units, finished_units(spark, progress_path), max_days)
     for days in _groups(todo, DAYS_AT_ONCE):
         windowed = keep(daily_session_windows(log, days, gap_ms))
         try:
             write_partitioned(daily_sessions(windowed, gap_ms), out_path, ["runDay"])
         finally:
             windowed.unpersist()
-        record_units(spark, progress_path, [str(d) for d in days])
+        record_units(spark, progress_path, [units[d] for d in days])
     return todo
 
 
@@ -86,11 +94,12 @@ def run_monthly_ledger(spark: SparkSession, tables_dir: str, out_path: str, prog
                        max_months: int | None = None, rates: RateCard = DEFAULT_RATES) -> list[int]:
     """Process month partitions not yet finished; returns the months processed by this run."""
     bookings = read_table(spark, tables_dir, "hotel_bookings")
-    todo = _pending(_partition_values(bookings, "month"), finished_units(spark, progress_path), max_months)
+    units = _partition_units(bookings, "month")
+    todo = _pending(units, finished_units(spark, progress_path), max_months)
     listed = read_table(spark, tables_dir, "listed_hotels")
     for months in _groups(todo, MONTHS_AT_ONCE):
         write_partitioned(monthly_ledger(bookings, listed, months, rates), out_path, ["runMonth"])
-        record_units(spark, progress_path, [str(m) for m in months])
+        record_units(spark, progress_path, [units[m] for m in months])
     return todo
 
 

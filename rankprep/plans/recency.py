@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankprep.functions.decay import CURRENT_RATE, Anchored, Logistic, Piecewise, fixed_rate, policy_weight
-from rankprep.operators.popularity import capped_scores, log_scale
+from rankprep.operators.popularity import capped_scores, group_fences, log_scale
 from rankprep.operators.recency import policy_scores, with_age
 from rankprep.plans.bookings import _LEDGER_ROWS_SQL, distinct_bookings, priced_bookings
 
@@ -132,6 +132,26 @@ def recency_weighted_popularity(spark: SparkSession, tables_dir: str, as_of: dt.
     return scored.select("vcid", "vhid", "weighted_nights", "score_log2", "score_norm")
 
 
+def city_curve_popularity(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF,
+                          curves: dict | None = None) -> DataFrame:
+    """Per city, hotel and candidate curve: 0..1 popularity from weighted confirmed room nights.
+
+    It shows how the choice of curve moves hotels within a city. One pass over the bookings sums the
+    nights under every curve. Sums smaller than a millionth count as 0; the score is NULL unless the cap is positive.
+    """
+    curves = curves or CURVES
+    age = F.col("age_days")
+    sums = [F.coalesce(F.sum(F.col("confirmed_bookings") * curve(age)), F.lit(0.0)).alias(name) for name, curve in curves.items()]
+    nights = (with_age(priced_bookings(spark, tables_dir), as_of).groupBy("vcid", "vhid").agg(*sums)
+              .unpivot(["vcid", "vhid"], list(curves), "curve", "weighted_nights")
+              .withColumn("_x", log_scale(F.when(F.abs("weighted_nights") < 1e-6, 0.0).otherwise(F.col("weighted_nights")))))
+    caps = group_fences(nights, ["vcid", "curve"], "_x").select(F.col("vcid").alias("_city"), F.col("curve").alias("_curve"), "cap")
+    capped = F.when(F.col("_x").isNotNull(), F.least("_x", "cap"))
+    return (nights.join(caps, F.col("vcid").eqNullSafe(F.col("_city")) & (F.col("curve") == F.col("_curve")))
+            .select("vcid", "vhid", "curve", "weighted_nights", capped.alias("score_log2"),
+                    F.when(F.col("cap") > 0, capped / F.col("cap")).alias("score_norm")))
+
+
 _AGED_SQL = """
 SELECT *, CAST(DATE '2026-07-01' - day AS INTEGER) AS age_days
 FROM (SELECT DISTINCT ON (bookingid) * FROM hotel_bookings)
@@ -232,3 +252,29 @@ t AS (SELECT voyagercityid, voyagerhotelid, count(*) AS bookings, sum(w_fixed) A
 SELECT voyagercityid, voyagerhotelid, curve, bookings, score
 FROM t UNPIVOT (score FOR curve IN (fixed_rate, anchored, anchored_floor, logistic, logistic_horizon, piecewise))
 """
+
+CITY_CURVE_POPULARITY_SQL = f"""
+WITH w AS (SELECT b.vcid, b.vhid, coalesce(sum(b.confirmed_bookings * f.weight), 0.0) AS fixed_rate,
+                  coalesce(sum(b.confirmed_bookings * a.weight), 0.0) AS anchored,
+                  coalesce(sum(b.confirmed_bookings * af.weight), 0.0) AS anchored_floor,
+                  coalesce(sum(b.confirmed_bookings * l.weight), 0.0) AS logistic,
+                  coalesce(sum(b.confirmed_bookings * lh.weight), 0.0) AS logistic_horizon,
+                  coalesce(sum(b.confirmed_bookings * p.weight), 0.0) AS piecewise
+           FROM ({_LEDGER_ROWS_SQL}) b
+           JOIN ({RECENCY_FIXED_RATE_SQL}) f USING (bookingid)
+           JOIN ({RECENCY_ANCHORED_SQL}) a USING (bookingid)
+           JOIN ({RECENCY_ANCHORED_FLOOR_SQL}) af USING (bookingid)
+           JOIN ({RECENCY_LOGISTIC_SQL}) l USING (bookingid)
+           JOIN ({RECENCY_LOGISTIC_HORIZON_SQL}) lh USING (bookingid)
+           JOIN ({RECENCY_PIECEWISE_SQL}) p USING (bookingid)
+           GROUP BY b.vcid, b.vhid),
+n AS (SELECT * FROM w UNPIVOT (weighted_nights FOR curve IN
+                               (fixed_rate, anchored, anchored_floor, logistic, logistic_horizon, piecewise))),
+x AS (SELECT *, CASE WHEN abs(weighted_nights) < 1e-6 THEN 0.0
+                     WHEN weighted_nights > -1 THEN log2(weighted_nights + 1) END AS x FROM n),
+c AS (SELECT vcid, curve, least(quantile_cont(x, 0.75) + 1.5 * (quantile_cont(x, 0.75) - quantile_cont(x, 0.25)),
+                                max(x)) AS cap FROM x GROUP BY vcid, curve)
+SELECT x.vcid, vhid, x.curve, weighted_nights, CASE WHEN x IS NOT NULL THEN least(x, cap) END AS score_log2,
+       CASE WHEN cap > 0 AND x IS NOT NULL THEN least(x, cap) / cap END AS score_norm
+FROM x JOIN c ON x.vcid IS NOT DISTINCT FROM c.vcid AND x.curve = c.curve
+"""

@@ -1,7 +1,9 @@
 """Declared schemas of the input tables and their batch and stream readers.
 
 Every reader takes the folder that holds the tables; a table named ``t`` lives at
-``<folder>/t.parquet`` (a file, or a folder of part files partitioned by day or month).
+``<folder>/t.parquet`` (a file, or a folder of part files partitioned by day or month). In place of a
+folder, ``catalog:<schema>`` names a schema of the session's catalog that holds the tables, and
+``catalog:`` alone its current schema and temporary views.
 """
 
 from __future__ import annotations
@@ -105,6 +107,8 @@ LISTED_HOTELS = T.StructType([
     T.StructField("listed_on", T.DateType()),
 ])
 
+CATALOG = "catalog:"
+
 SCHEMAS = {
     "search_log": SEARCH_LOG,
     "detail_log": DETAIL_LOG,
@@ -114,15 +118,28 @@ SCHEMAS = {
 }
 
 
+def _catalog_name(tables_dir: str, name: str) -> str | None:
+    """The catalog name of a table, or ``None`` when the tables lie in a folder."""
+    if not tables_dir.startswith(CATALOG):
+        return None
+    return ".".join(filter(None, [tables_dir[len(CATALOG):], name]))
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Batch read of one input table with its declared schema (no schema inference)."""
+    known = _catalog_name(tables_dir, name)
+    if known:
+        return spark.table(known).select(*SCHEMAS[name].names)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream read of one input table: new files under the table are picked up as they land."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    known = _catalog_name(tables_dir, name)
+    reader = spark.readStream if known else spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if known:
+        return reader.table(known).select(*SCHEMAS[name].names)
     return reader.parquet(stream_glob(table_path(tables_dir, name)))

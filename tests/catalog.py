@@ -32,6 +32,7 @@ WITH_SQL = {
     "booking_age_weights": (recency.booking_age_weights, recency.BOOKING_AGE_WEIGHTS_SQL),
     "hotel_recency_scores": (recency.hotel_recency_scores, recency.HOTEL_RECENCY_SCORES_SQL),
     "hotel_recency_gmv": (recency.hotel_recency_gmv, recency.HOTEL_RECENCY_GMV_SQL),
+    "city_curve_popularity": (recency.city_curve_popularity, recency.CITY_CURVE_POPULARITY_SQL),
     "recency_weighted_popularity": (recency.recency_weighted_popularity, recency.RECENCY_WEIGHTED_POPULARITY_SQL),
     "hotel_impressions": (search_stats.hotel_impressions, search_stats.HOTEL_IMPRESSIONS_SQL),
     "hotel_rank_position": (search_stats.hotel_rank_position, search_stats.HOTEL_RANK_POSITION_SQL),

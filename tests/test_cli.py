@@ -5,9 +5,11 @@ import tempfile
 from pyspark.sql import functions as F
 
 from rankprep.cli import main
+from rankprep.plans.bookings import BOOKING_LEDGER_SQL, booking_ledger
 from rankprep.plans.searches import sessions
 from rankprep.operators.scope import Scope
 from rankprep.sources.tables import read_table
+from tests.oracle import assert_same
 
 
 def test_rerunning_a_session_range_replaces_it(spark, odd_tables):
@@ -52,3 +54,29 @@ def test_a_single_day_does_not_cut_its_month(spark, odd_tables):
     everything = spark.read.parquet(out).count()
     main(["booking-ledger", "--tables", odd_tables, "--out", out, "--first", "2026-06-15", "--last", "2026-06-15"])
     assert spark.read.parquet(out).count() == everything
+
+
+def test_a_run_for_one_city_keeps_the_others(spark, odd_tables):
+    cities = [r[0] for r in read_table(spark, odd_tables, "search_log").where("vcid_key is not null")
+              .groupBy("vcid_key").count().orderBy(F.desc("count"), "vcid_key").limit(2).collect()]
+    days = ["--first", "2026-06-03", "--last", "2026-06-20"]
+    for job in ("search-extract", "search-sessions", "detail-extract", "booking-ledger"):
+        out = tempfile.mkdtemp(prefix="cli-") + "/table"
+        counts = []
+        for city in (*cities, cities[0]):
+            main([job, "--tables", odd_tables, "--out", out, "--city", city, *days])
+            counts.append({r.vcid: r["count"] for r in spark.read.parquet(out).groupBy("vcid").count().collect()})
+        assert counts[0][cities[0]] == counts[1][cities[0]] and counts[1] == counts[2], job
+
+
+def test_a_day_gets_few_files(spark, odd_tables):
+    out = tempfile.mkdtemp(prefix="cli-") + "/extract"
+    main(["search-extract", "--tables", odd_tables, "--out", out])
+    files = spark.read.parquet(out).select("searchDay", F.input_file_name().alias("file")).distinct()
+    assert files.groupBy("searchDay").count().agg(F.max("count")).first()[0] == 1
+
+
+def test_catalog_tables_give_the_same_rows(spark, odd_tables):
+    for name in ("hotel_bookings", "listed_hotels"):
+        read_table(spark, odd_tables, name).createOrReplaceTempView(name)
+    assert_same(booking_ledger(spark, "catalog:"), BOOKING_LEDGER_SQL, odd_tables)

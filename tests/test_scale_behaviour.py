@@ -4,8 +4,9 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from rankprep.operators.joins import broadcast_if_small
+from rankprep.plans.bookings import BOOKING_LEDGER_SQL, booking_ledger
 from rankprep.operators.sessions import DEFAULT_CHUNK_MS, chunk_windows, session_ids
+from tests.oracle import assert_same
 from tests.test_properties import brute_force
 
 
@@ -13,17 +14,16 @@ def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_broadcast_only_within_the_size_bound(spark):
+def test_ledger_is_the_same_when_the_listed_hotels_are_too_large_to_broadcast(spark, odd_tables):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
     try:
-        big = spark.range(1000).withColumnRenamed("id", "k")
-        small = spark.range(10).withColumnRenamed("id", "k")
-        assert "BroadcastHashJoin" in plan_of(big.join(broadcast_if_small(small, max_rows=10), "k"))
-        assert "BroadcastHashJoin" not in plan_of(big.join(broadcast_if_small(small, max_rows=9), "k"))
+        ledger = booking_ledger(spark, odd_tables)
+        assert "BroadcastHashJoin" not in plan_of(ledger)
+        assert_same(ledger, BOOKING_LEDGER_SQL, odd_tables)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10485760")
-        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
 
 
 def hot_context(spark, hours=48, per_hour=30):
