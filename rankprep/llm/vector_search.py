@@ -74,7 +74,8 @@ def fit_index(sample: np.ndarray, vectors: int, k: int, target: float = 0.97) ->
     """Cluster a sample by direction and choose the probes.
 
     There are about as many lists as the square root of the number of vectors, and no more than an eighth
-    of the sample. Queries probe as many lists as hold the share ``target`` of the sample's own neighbours.
+    of the sample. Queries probe as many lists as hold the share ``target`` of the neighbours of vectors
+    drawn from the whole sample, as its order can follow the source or the time of the vectors.
     """
     random = np.random.default_rng(SEED)
     units = sample / np.linalg.norm(sample, axis=1, keepdims=True)
@@ -89,12 +90,13 @@ def fit_index(sample: np.ndarray, vectors: int, k: int, target: float = 0.97) ->
     rotation = np.linalg.qr(random.standard_normal((sample.shape[1],) * 2))[0]
     order = np.sort(units @ centroids.T, axis=1)
     # A vector halfway between two centroids may be dealt to either list, so it is no known member.
-    clear = np.flatnonzero(order[:, -1] - order[:, -2] > 1e-9 if count > 1 else np.ones(len(units), bool))[:MEMBERS]
+    clear = np.flatnonzero(order[:, -1] - order[:, -2] > 1e-9 if count > 1 else np.ones(len(units), bool))
+    clear = random.permutation(clear)[:MEMBERS]
     members = sample[clear], np.argmax(units[clear] @ centroids.T, axis=1)
     index = VectorIndex(centroids, count, rotation, *members)
-    asked = np.arange(min(500, len(sample)))
+    asked = random.choice(len(sample), min(500, len(sample)), replace=False)
     products = sample[asked] @ sample.T
-    products[asked, asked] = -np.inf
+    products[np.arange(len(asked)), asked] = -np.inf
     found = np.argsort(-products, axis=1)[:, :k]
     place = np.argsort(index.lists(sample[asked], count), axis=1)  # rank of every list for each query
     own = np.argmax(units @ centroids.T, axis=1)
