@@ -1,7 +1,8 @@
 """Near-duplicate embeddings by sorted projection passes.
 
 Each pass orders the vectors by 63 random hyperplane bits and compares each with its neighbours in that
-order; near vectors share their first bits in some pass. Verified pairs are united across passes. Within
+order; near vectors share their first bits in some pass. Verified pairs are united across passes, and
+passes are added until they connect nothing new. Within
 each group found, all members are then compared tile by tile, so its links are counted exactly.
 """
 
@@ -12,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,12 +23,12 @@ from rankprep.llm.vectors import matrix, tiled, usable
 from rankprep.runtime import table_path
 
 SEED = 11
-WINDOW = 64
+WINDOW = 1024
 TILE = 2048
 
 
 def passes_needed(vectors: int, cosine: float, recall: float = 0.995) -> int:
-    """Passes until a pair at the threshold has met with probability ``recall``.
+    """Passes until a pair at the threshold has met with probability ``recall`` among evenly spread vectors.
 
     A pair meets if it shares the bits that narrow the order down to a window. Their number grows with
     the logarithm of the table, so the passes grow with a small power of it.
@@ -41,54 +43,92 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.sqrt((scaled * scaled).sum(axis=1, keepdims=True))
 
 
-def _local_links(nodes: np.ndarray, units: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    """Links of an ordered stretch within the window, as one link per node to the first node it leads to."""
+def _near_links(nodes: np.ndarray, units: np.ndarray, cosine: float, known: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Links among some vectors, as one link per node to the first node it leads to; the first ``known``
+    are not compared with each other."""
     first = np.arange(len(nodes))
-    pairs = []
-    for distance in range(1, min(WINDOW, len(nodes) - 1) + 1):
-        near = np.flatnonzero(np.einsum("ij,ij->i", units[distance:], units[:-distance]) >= cosine)
-        if len(near):
-            pairs.append((near + distance, near))
-    changed = bool(pairs)
+    later, earlier = np.nonzero(units[known:] @ units.T >= cosine)
+    later += known
+    later, earlier = later[earlier < later], earlier[earlier < later]
+    changed = bool(len(later))
     while changed:
         before = first.copy()
-        for later, earlier in pairs:
-            least = np.minimum(first[later], first[earlier])
-            np.minimum.at(first, later, least)
-            np.minimum.at(first, earlier, least)
+        least = np.minimum(first[later], first[earlier])
+        np.minimum.at(first, later, least)
+        np.minimum.at(first, earlier, least)
         changed = bool((before != first).any())
     moved = np.flatnonzero(first != np.arange(len(nodes)))
     return nodes[moved], nodes[first[moved]]
 
 
-def window_links(vectors: DataFrame, passes: int, cosine: float) -> DataFrame:
-    """Links ``a``, ``b`` that connect the near vectors found by all passes; needs ``node`` and ``embedding``."""
+def window_links(vectors: DataFrame, passes: range, cosine: float) -> DataFrame:
+    """Links ``a``, ``b`` that connect the near vectors found by some passes; needs ``node`` and ``embedding``.
+
+    Every vector is compared with at least ``WINDOW`` before it, also with those at the end of the task before.
+    """
     def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 found = matrix(batch.column(1))
-                for number in range(passes):
+                for number in passes:
                     planes = np.random.default_rng((SEED, number)).standard_normal((found.shape[1], 63))
                     bits = ((found @ planes) > 0) @ (np.int64(1) << np.arange(63, dtype=np.int64))
                     yield pa.record_batch([pa.array(np.full(len(found), number, np.int32)), pa.array(bits), *batch.columns],
                                           names=["pass", "bits", "node", "embedding"])
 
+    kind = vectors.schema["embedding"].dataType.simpleString()
+    columns = f"a long, b long, border int, node long, embedding {kind}"
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
+        """Links within a task, and the rows at its two borders."""
+        def edge(border: int, rows: pa.Table) -> Iterator[pa.RecordBatch]:
+            none = pa.nulls(len(rows), pa.int64())
+            yield from pa.table([none, none, pa.array(np.full(len(rows), border, np.int32)), *rows.columns], names=names).to_batches()
+
+        names, task, head, held = ["a", "b", "border", "node", "embedding"], TaskContext.get().partitionId(), 0, None
         for batch in batches:
-            for number in np.unique(batch.column(0).to_numpy()):
-                rows = batch.filter(pa.array(batch.column(0).to_numpy() == number))
-                nodes, units = rows.column(2).to_numpy(), _unit(matrix(rows.column(3)))
-                if held and held[0] == number:
-                    nodes, units = np.concatenate([held[1], nodes]), np.concatenate([held[2], units])
-                later, earlier = _local_links(nodes, units, cosine)
-                yield pa.record_batch([pa.array(later), pa.array(earlier)], names=["a", "b"])
-                held = (number, nodes[-WINDOW:], units[-WINDOW:])
+            for at in range(0, batch.num_rows, WINDOW):
+                rows = pa.Table.from_batches([batch.slice(at, WINDOW)]).select(["node", "embedding"])
+                if head < WINDOW:
+                    yield from edge(task, rows.slice(0, WINDOW - head))
+                    head += len(rows)
+                known = len(held) if held else 0
+                held = pa.concat_tables([held, rows]) if held else rows
+                later, earlier = _near_links(held["node"].to_numpy(), _unit(matrix(held["embedding"])), cosine, known)
+                none = [pa.nulls(len(later), field.type) for field in (pa.field("border", pa.int32()), *rows.schema)]
+                yield pa.record_batch([pa.array(later), pa.array(earlier), *none], names=names)
+                held = held.slice(max(0, len(held) - WINDOW))
+        if held:
+            yield from edge(task + 1, held)
+
+    def across(rows: pa.Table) -> pa.Table:
+        return pa.table(dict(zip("ab", _near_links(rows["node"].to_numpy(), _unit(matrix(rows["embedding"])), cosine))))
 
-    kind = vectors.schema["embedding"].dataType.simpleString()
     signed = vectors.select("node", "embedding").mapInArrow(signatures, f"pass int, bits long, node long, embedding {kind}")
     ordered = signed.repartitionByRange("pass", "bits", "node").sortWithinPartitions("pass", "bits", "node")
-    return ordered.mapInArrow(compare, "a long, b long")
+    found = written(ordered.mapInArrow(compare, columns), "window-links")
+    borders = found.filter("border is not null").select("border", "node", "embedding")
+    return found.filter("a != b").select("a", "b").unionByName(
+        borders.groupBy("border").applyInArrow(across, "a long, b long").filter("a != b"))
+
+
+def near_groups(vectors: DataFrame, cosine: float) -> DataFrame:
+    """``node`` and ``component`` of the vectors that links lead to others.
+
+    Where many vectors point roughly the same way, a pass brings fewer of the near ones together than among
+    evenly spread ones. So passes go on until as many as those would need connect nothing new.
+    """
+    each, done = passes_needed(vectors.count(), cosine), 0
+    groups = vectors.sparkSession.createDataFrame([], "node long, component long")
+    while True:
+        links = window_links(vectors, range(done, done + each), cosine)
+        for end in ("a", "b"):
+            links = links.join(groups.toDF(end, "_component"), end, "left").withColumn(end, F.coalesce("_component", end)).drop("_component")
+        links = written(links.filter("a != b").select("a", "b").distinct(), "new-links")
+        if links.isEmpty():
+            return groups
+        groups = written(connected_components(groups.toDF("a", "b").unionByName(links)), "vector-groups")
+        done += each
 
 
 def _count_links(members: DataFrame, cosine: float) -> DataFrame:
@@ -124,8 +164,7 @@ def vector_duplicates(embeddings: DataFrame, cosine: float = 0.9) -> DataFrame:
     firsts = written(keys.filter("copy_key is not null").groupBy("copy_key").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")), "vector-copies")
     one_each = rows.join(firsts, F.col("vec_id") == F.col("node"), "inner").dropDuplicates(["node"])
     distinct = written(one_each.select("node", "copies", "embedding"), "distinct-vectors")
-    links = window_links(distinct, passes_needed(distinct.count(), cosine), cosine)
-    groups = written(connected_components(links), "vector-groups")
+    groups = near_groups(distinct, cosine)
     members = distinct.join(groups, "node")
     counted = firsts.join(_count_links(members, cosine), "node", "left").join(groups, "node", "left").select(
         F.col("copy_key").alias("_key"), (F.coalesce("linked", "copies") - 1).alias("n_links"),
