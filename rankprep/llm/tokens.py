@@ -65,11 +65,21 @@ class TextEncoder:
         return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def _word(self, word: str, lead: str = " ") -> bytes:
-        """Ids of a word after ``lead``: a space, or nothing at the start of a line. Plain letters, with or
-        without closing stops, need no splitting into parts and go straight to the merges."""
-        line, _, rest = word.partition("\n")
-        if line and rest and not line[-1].isspace() and not rest[0].isspace():
-            return self._word(line, lead) + self._mark("\n") + self._word(rest, "")
+        """Ids of a word after ``lead``: a space, or nothing at the start of a text. A word can hold any number
+        of line ends; it is cut at those between visible characters, up to the first other one."""
+        if "\n" not in word:
+            return self._line(word, lead)
+        lines, ids = word.split("\n"), []
+        for number, (line, after) in enumerate(zip(lines, lines[1:])):
+            if not line or not after or line[-1].isspace() or after[0].isspace():
+                return b"".join([*ids, self._line("\n".join(lines[number:]), lead)])
+            ids += self._line(line, lead), self._mark("\n")
+            lead = ""
+        return b"".join([*ids, self._line(lines[-1], lead)])
+
+    def _line(self, word: str, lead: str) -> bytes:
+        """Ids of a word that is not cut further. Plain letters, with or without closing stops, need no
+        splitting into parts and go straight to the merges."""
         letters = word.rstrip(".,")
         if not letters.isalpha() or max(letters) > "ɏ":
             return self._whole(lead + word)

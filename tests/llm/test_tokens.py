@@ -26,6 +26,13 @@ def test_word_by_word_ids_equal_whole_text_ids():
         assert texts.encode(text) == array("I", plain_ids(texts, text)).tobytes(), repr(text)
 
 
+def test_long_stretches_of_lines_without_spaces():
+    texts = TextEncoder(tokenizer_file())
+    words = [f"{'word' if i % 3 else '日本語。'}{i if i % 2 else ''}" for i in range(5000)]
+    for text in ("\n".join(words), "start " + "\n".join(words) + "\n\nend\nof list", "\n".join(["plain"] * 5000)):
+        assert texts.encode(text) == array("I", plain_ids(texts, text)).tobytes()
+
+
 def test_token_files_hold_every_document_in_order(spark):
     docs, folder, texts = documents(spark), fresh_dir(spark, "files"), TextEncoder(tokenizer_file())
     shards = write_token_files(docs, folder, tokenizer_file(), sequence_length=16)
