@@ -37,12 +37,14 @@ def simhash(text: str | None, shingle_words: int) -> int:
     return int(np.packbits(2 * ones > len(hashes), bitorder="little").view("<u8")[0])
 
 
-def fingerprints(documents: DataFrame, shingle_words: int = 4) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (the 64 bits as a signed long) of every row; reads only id and text."""
+def fingerprints(documents: DataFrame, shingle_words: int = 4, *also: str) -> DataFrame:
+    """``doc_id``, the columns ``also`` and ``fingerprint`` (the 64 bits as a signed long) of every row; reads
+    only these and the text."""
     def batch_fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.array([simhash(text.as_py(), shingle_words) for text in batch.column(1)], dtype="u8")
-            yield pa.record_batch([batch.column(0), pa.array(found.view("i8"))], names=["doc_id", "fingerprint"])
+            yield pa.record_batch([batch.column(0), *batch.columns[2:], pa.array(found.view("i8"))],
+                                  names=["doc_id", *also, "fingerprint"])
 
-    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return rows.mapInArrow(batch_fingerprints, "doc_id long, fingerprint long")
+    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), *also)
+    return rows.mapInArrow(batch_fingerprints, rows.drop("text").schema.add("fingerprint", "long"))

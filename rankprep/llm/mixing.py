@@ -116,7 +116,8 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (3, 1, 2), sh
                       "source-targets")
     schedule = block_schedule(sources, block_words)
 
-    place = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id")), 11) / F.lit(float(1 << 53))
+    # Documents without an id are spread by their text.
+    place = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.coalesce("doc_id", "text_key")), 11) / F.lit(float(1 << 53))
     chunk = F.floor(F.col("place") * F.ceil(F.col("n_documents") / DOCUMENTS_PER_CHUNK))
     known = sizes.join(sources.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
     sized = known.filter("size > 0").withColumn("place", place).withColumn("chunk", chunk)
@@ -144,7 +145,7 @@ def mixed_documents(documents: DataFrame, **options) -> DataFrame:
         F.round(F.sum("taken") / F.sum("size")).cast("int").alias("copies")).filter("copies > 0")
     taken = copies.select(F.col("doc_id").alias("_id"), F.col("source").alias("_source"),
                           F.col("text_key").alias("_key"), "copies")
-    same = ((F.col("doc_id").cast("long") == F.col("_id")) & (F.xxhash64("text") == F.col("_key"))
+    same = (F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key"))
             & F.col("source").cast("string").eqNullSafe(F.col("_source")))
     return documents.join(taken, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), taken["copies"]))).select(
         *[documents[c] for c in documents.columns])

@@ -65,6 +65,13 @@ def near_fingerprints(distinct: DataFrame) -> DataFrame:
     return left.join(right, (left["key"] == right["key"]) & close).select("a", "b")
 
 
+def _with_components(distinct: DataFrame) -> DataFrame:
+    """Add to distinct fingerprints the ``component`` that their links lead to."""
+    groups = connected_components(near_fingerprints(distinct))
+    return distinct.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
+        "component", F.coalesce("component", "fingerprint"))
+
+
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = 4) -> DataFrame:
     """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id`` of every document.
 
@@ -74,9 +81,7 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 4) -> DataF
     """
     marked = written(fingerprints(documents, shingle_words), "fingerprints")
     distinct = written(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
-    groups = connected_components(near_fingerprints(distinct))
-    placed = distinct.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
-        "component", F.coalesce("component", "fingerprint"))
+    placed = _with_components(distinct)
     smallest = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
     by_print = placed.join(smallest, "component").select("fingerprint", "component_id")
     return marked.join(by_print, "fingerprint").select(
@@ -84,13 +89,18 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 4) -> DataF
 
 
 def without_near_duplicates(documents: DataFrame, shingle_words: int = 4) -> DataFrame:
-    """The documents with the smallest ``doc_id`` of each group of near duplicates, with all their columns.
+    """One row of each group of near duplicates, with all its columns: the one with the smallest ``doc_id``.
 
-    Rows that repeat the id of a kept document stay only once; rows without an id are dropped with it.
+    Rows are told apart by a number of their own, so ids may be missing or repeat: different texts with
+    the same id or none all stay. A row without an id is kept only if its whole group has none.
     """
-    kept = near_duplicate_groups(documents, shingle_words).filter("doc_id = component_id").select(
-        F.col("component_id").alias("_kept")).distinct()
-    return documents.join(kept, documents["doc_id"] == F.col("_kept"), "left_semi").dropDuplicates(["doc_id"])
+    # Written, as the numbers may differ when the documents are read again.
+    rows = written(documents.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    marked = fingerprints(rows, shingle_words, "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")).alias("first")
+    distinct = written(marked.groupBy("fingerprint").agg(first), "distinct-fingerprints")
+    kept = _with_components(distinct).groupBy("component").agg(F.min("first").alias("first")).select("first._row")
+    return rows.join(kept, "_row", "left_semi").drop("_row")
 
 
 def corpus_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
