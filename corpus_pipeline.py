@@ -35,8 +35,8 @@ def mix(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Give every piece of every document its place in a training sequence."""
-    return packing.pack_documents(docs)
+    """Pack the token ids of all documents into training sequences."""
+    return packing.training_sequences(docs)
 
 
 STAGES = [

@@ -23,8 +23,9 @@ END_OF_TEXT = 2
 SEQUENCE_LENGTH = 1024
 
 _PIECES = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
-                     ("ids", pa.binary()), ("part", pa.int32()), ("nth", pa.int64())])
-_PIECES_SQL = "doc_id long, piece int, start long, length long, ids binary, part int, nth long"
+                     ("ids", pa.binary()), ("part", pa.int32()), ("nth", pa.int64()),
+                     ("document", pa.int64())])
+_PIECES_SQL = "doc_id long, piece int, start long, length long, ids binary, part int, nth long, document long"
 
 
 def plan_best_fit(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int]]:
@@ -66,13 +67,14 @@ def token_pieces(documents: DataFrame, vocabulary: str, sequence_length: int = S
 
     A cut document's first piece takes the remainder, so all others are full. Only ``doc_id`` and
     ``text`` are read; a null text is an empty one and has one piece, rows that share a ``doc_id`` are
-    separate documents. ``ids`` holds little-endian unsigned 32-bit integers. ``nth`` numbers the pieces
-    of a length within ``part``, the task that wrote them.
+    separate documents, told apart by ``document``. ``ids`` holds little-endian unsigned 32-bit integers.
+    ``nth`` numbers the pieces of a length within ``part``, the task that wrote them.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, part = encoder(vocabulary), TaskContext.get().partitionId()
         seen = [0] * (sequence_length + 1)
         end = np.uint32(END_OF_TEXT).tobytes()
+        document = part << 33
         for batch in batches:
             rows, size = [], 0
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
@@ -80,9 +82,11 @@ def token_pieces(documents: DataFrame, vocabulary: str, sequence_length: int = S
                 start, stop = 0, (len(ids) // 4 - 1) % sequence_length + 1
                 piece = 0
                 while start < len(ids) // 4:
-                    rows.append((doc_id, piece, start, stop - start, ids[4 * start:4 * stop], part, seen[stop - start]))
+                    rows.append((doc_id, piece, start, stop - start, ids[4 * start:4 * stop], part, seen[stop - start],
+                                 document))
                     seen[stop - start] += 1
                     start, stop, piece = stop, stop + sequence_length, piece + 1
+                document += 1
                 size += len(ids)
                 if size > 8_000_000:
                     yield _pieces(rows)
@@ -124,12 +128,17 @@ def place_pieces(pieces: DataFrame, sequence_length: int = SEQUENCE_LENGTH) -> D
 
 
 def packed_sequences(placed: DataFrame) -> DataFrame:
-    """Join the ids of each sequence: ``sequence_id``, ``ids`` (packed as in the pieces) and the offset at
-    which each piece starts. A sequence is bounded by its length, so each group is small."""
-    parts = F.array_sort(F.collect_list(F.struct("offset", "ids")))
+    """Join the ids of each sequence: ``sequence_id``, ``ids`` (packed as in the pieces) and ``pieces``, which
+    says what lies at each offset. A sequence is bounded by its length, so each group is small."""
+    parts = F.array_sort(F.collect_list(F.struct("offset", "length", "doc_id", "document", "piece", "start", "ids")))
     return placed.groupBy("sequence_id").agg(parts.alias("parts")).select(
         "sequence_id", F.aggregate("parts.ids", F.lit(b""), lambda line, ids: F.concat(line, ids)).alias("ids"),
-        F.col("parts.offset").alias("starts"))
+        F.transform("parts", lambda part: part.dropFields("ids")).alias("pieces"))
+
+
+def training_sequences(documents: DataFrame) -> DataFrame:
+    """Pack every document and return the sequences with their token ids, as ``packed_sequences`` does."""
+    return packed_sequences(place_pieces(token_pieces(documents, tokenizer_file())))
 
 
 def corpus_packing(spark: SparkSession, tables: str) -> DataFrame:
