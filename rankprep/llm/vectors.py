@@ -21,6 +21,15 @@ def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.concatenate(rows).astype(np.float64) if rows else np.zeros((0, 0))
 
 
+def evened(rows: DataFrame, vector: str) -> DataFrame:
+    """The rows with vectors of equal length: shorter ones are filled up with zeros, which changes no product."""
+    least, most = rows.agg(F.min(F.size(vector)), F.max(F.size(vector))).first()
+    if least == most:
+        return rows
+    kind = rows.schema[vector].dataType
+    return rows.withColumn(vector, F.concat(vector, F.array_repeat(F.lit(0).cast(kind.elementType), F.lit(most) - F.size(vector))).cast(kind))
+
+
 def tiled(rows: DataFrame, group: str, item: str, tile_rows: int) -> DataFrame:
     """Add ``tile`` and ``tiles``: each group is dealt by ``item`` to as many tiles as its size asks for.
 
