@@ -1,6 +1,6 @@
 """Job functions paired with their DuckDB reference SQL, for the comparison tests."""
 
-from rankprep.plans import bookings, details, incremental, popularity, recency, search_stats, searches
+from rankprep.plans import attribution, bookings, details, incremental, popularity, recency, search_stats, searches
 from rankprep.streaming import jobs as streaming
 
 WITH_SQL = {
@@ -62,5 +62,8 @@ WITH_SQL = {
     "streaming_search_sessions": (streaming.streaming_search_sessions, searches.SEARCH_SESSIONS_SQL),
     "booking_popularity_city_stats": (bookings.booking_popularity_city_stats,
                                       bookings.BOOKING_POPULARITY_CITY_STATS_SQL),
+    "search_attribution": (attribution.search_attribution, attribution.SEARCH_ATTRIBUTION_SQL),
+    "algo_conversion": (attribution.algo_conversion, attribution.ALGO_CONVERSION_SQL),
+    "position_view_rate": (attribution.position_view_rate, attribution.POSITION_VIEW_RATE_SQL),
     "hotel_curve_scores": (recency.hotel_curve_scores, recency.HOTEL_CURVE_SCORES_SQL),
 }
