@@ -20,8 +20,10 @@ from rankprep.operators.extract import (BOOKING_COLUMNS, EXTRACT_SOURCE, PRICED_
 from rankprep.operators.ledger import LEDGER_COLUMNS, price_bookings
 from rankprep.operators.scope import Scope, filter_day_range, month_number, today_in_india
 from rankprep.plans import bookings, details, incremental, popularity, recency, search_stats
+from rankprep.plans.preparation import LOGS, publish_ranking_data, sessions_by_day
+from rankprep.plans.published import publish
 from rankprep.plans.searches import kept_searches
-from rankprep.plans.sinks import write_city, write_partitioned, write_sessions_table, write_table
+from rankprep.plans.sinks import write_city, write_partitioned, write_table
 from rankprep.runtime import build_session
 from rankprep.sources.stays_csv import read_stays_csv
 from rankprep.sources.tables import read_table
@@ -63,8 +65,14 @@ def run_search_extract(spark: SparkSession, args) -> None:
 
 
 def run_search_sessions(spark: SparkSession, args) -> None:
-    write_sessions_table(search_stats.session_pages(spark, args.tables, _today(args)).drop("pages"), args.out,
-                         args.city, _days(_today(args), "sourceDay"))
+    log = read_table(spark, args.tables, "search_log")
+    done = publish(spark, args.out, _today(args), lambda days: {"sessions": (sessions_by_day(log, days), "day")})
+    print(f"published sessions of {done.first_day} to {done.last_day}")
+
+
+def run_prepare(spark: SparkSession, args) -> None:
+    done = publish_ranking_data(spark, args.out, args.search_log, args.detail_log, args.hotel_bookings, _scope(args))
+    print(f"published ranking data of {done.first_day} to {done.last_day}")
 
 
 def run_detail_extract(spark: SparkSession, args) -> None:
@@ -173,6 +181,7 @@ JOBS = {
     "search-extract": run_search_extract,
     "search-sessions": run_search_sessions,
     "detail-extract": run_detail_extract,
+    "prepare-ranking-data": run_prepare,
     "booking-extract": run_booking_extract,
     "booking-ledger": run_booking_ledger,
     "booking-quarantine": run_booking_quarantine,
@@ -198,7 +207,9 @@ def parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="rankprep", description=__doc__,
                                 formatter_class=argparse.RawDescriptionHelpFormatter)
     p.add_argument("job", choices=sorted(JOBS))
-    p.add_argument("--tables", required=True, help="folder holding the input tables, or catalog:<schema>")
+    p.add_argument("--tables", help="folder holding the input tables, or catalog:<schema>")
+    for name in LOGS:
+        p.add_argument(f"--{name.replace('_', '-')}", default=name, help=f"catalog name of {name} for prepare-ranking-data")
     p.add_argument("--out", required=True, help="output table path")
     p.add_argument("--master", default=None, help="Spark master; omit when submitted to a cluster")
     p.add_argument("--city", default=None)
@@ -221,6 +232,8 @@ def parser() -> argparse.ArgumentParser:
 
 def main(argv: list[str] | None = None) -> None:
     args = parser().parse_args(argv)
+    if args.tables is None and args.job != "prepare-ranking-data":
+        raise SystemExit("--tables is required")
     if args.job in ("daily-sessions", "monthly-ledger") and not args.progress:
         raise SystemExit("--progress is required for the daily and monthly jobs")
     if args.job.startswith("stream-") and not args.checkpoint:

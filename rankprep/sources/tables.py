@@ -125,11 +125,16 @@ def _catalog_name(tables_dir: str, name: str) -> str | None:
     return ".".join(filter(None, [tables_dir[len(CATALOG):], name]))
 
 
+def read_named(spark: SparkSession, catalog_name: str, name: str) -> DataFrame:
+    """An input table that the catalog knows under a name of its own."""
+    return spark.table(catalog_name).select(*SCHEMAS[name].names)
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Batch read of one input table with its declared schema (no schema inference)."""
     known = _catalog_name(tables_dir, name)
     if known:
-        return spark.table(known).select(*SCHEMAS[name].names)
+        return read_named(spark, known, name)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 

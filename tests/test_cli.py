@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from rankprep.cli import main
 from rankprep.plans.bookings import BOOKING_LEDGER_SQL, booking_ledger
+from rankprep.plans.published import read_published, retired_folders
 from rankprep.plans.searches import sessions
 from rankprep.operators.scope import Scope
 from rankprep.sources.tables import read_table
@@ -18,12 +19,11 @@ def test_rerunning_a_session_range_replaces_it(spark, odd_tables):
     main(args)
     main(args)
     main(["search-sessions", "--tables", odd_tables, "--out", out, "--first", "2026-06-06", "--last", "2026-06-06"])
-    written = spark.read.parquet(out)
+    written = read_published(spark, out, "sessions")
     expected = (sessions(spark, odd_tables, Scope(None, "2026-06-03", "2026-06-05")).count()
                 + sessions(spark, odd_tables, Scope(None, "2026-06-06", "2026-06-06")).count())
     assert written.count() == expected
-    assert {r.sourceDay.isoformat() for r in written.select("sourceDay").distinct().collect()} == {
-        "2026-06-03", "2026-06-04", "2026-06-05", "2026-06-06"}
+    assert len(retired_folders(spark, out)) == 1
 
 
 def test_booking_quarantine_splits_every_booking_once(spark, odd_tables):
@@ -65,7 +65,8 @@ def test_a_run_for_one_city_keeps_the_others(spark, odd_tables):
         counts = []
         for city in (*cities, cities[0]):
             main([job, "--tables", odd_tables, "--out", out, "--city", city, *days])
-            counts.append({r.vcid: r["count"] for r in spark.read.parquet(out).groupBy("vcid").count().collect()})
+            table = read_published(spark, out, "sessions") if job == "search-sessions" else spark.read.parquet(out)
+            counts.append({r.vcid: r["count"] for r in table.groupBy("vcid").count().collect()})
         assert counts[0][cities[0]] == counts[1][cities[0]] and counts[1] == counts[2], job
 
 
