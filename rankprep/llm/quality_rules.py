@@ -90,13 +90,13 @@ def judged_documents(documents: DataFrame, least_words: int = 20, most_repeated:
     counted = written(with_counts(documents).withColumn("base_failed", failed).withColumn("vector", _statistics()), "text-counts")
     passing = counted.filter("NOT base_failed")
     # Texts of small groups meet in a group of their language.
-    large = passing.groupBy("lang", "source").count().filter(F.col("count") >= least_rows).select(F.struct("lang", "source").alias("own"))
+    large = written(passing.groupBy("lang", "source").count().filter(F.col("count") >= least_rows).select(F.struct("lang", "source").alias("own")), "large-groups")
     named = counted.withColumn("own", F.struct("lang", "source")).join(large.withColumn("is_large", F.lit(True)), "own", "left")
     alone = F.coalesce("is_large", F.lit(False))
     grouped = named.withColumn("group", F.struct("lang", F.when(alone, F.col("source")).alias("source"), alone.alias("alone")))
     rows = written(grouped.filter("NOT base_failed").select("group", "vector"), "text-statistics")
     enough = rows.groupBy("group").count().filter(F.col("count") >= least_rows).select("group")
-    estimates = robust_estimates(rows.join(enough, "group", "left_semi"), tuple(LEAST_SPREAD.values()))
+    estimates = written(robust_estimates(rows, tuple(LEAST_SPREAD.values())).join(enough, "group", "left_semi"), "group-estimates")
     judged = grouped.join(estimates, "group", "left").withColumn("distance", squared_distance("vector", len(LEAST_SPREAD)))
     usual = F.coalesce(F.col("distance") <= quantile(1 - doubt, len(LEAST_SPREAD)), F.lit(True))
     return judged.select("doc_id", *COUNTS[:5], "base_failed", (~F.col("base_failed") & usual).alias("kept"), "distance", "lang", "source")
