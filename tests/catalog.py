@@ -1,6 +1,7 @@
 """Job functions paired with their DuckDB reference SQL, for the comparison tests."""
 
-from rankprep.plans import attribution, bookings, details, incremental, popularity, preparation, recency, search_stats, searches
+from rankprep.plans import (
+    attribution, backtest, bookings, details, incremental, popularity, preparation, recency, scorecard, search_stats, searches)
 from rankprep.streaming import jobs as streaming
 
 WITH_SQL = {
@@ -66,5 +67,7 @@ WITH_SQL = {
     "algo_conversion": (attribution.algo_conversion, attribution.ALGO_CONVERSION_SQL),
     "position_view_rate": (attribution.position_view_rate, attribution.POSITION_VIEW_RATE_SQL),
     "prepare_ranking_data": (preparation.prepare_ranking_data, preparation.PREPARE_RANKING_DATA_SQL),
+    "decay_policy_backtest": (backtest.decay_policy_backtest, backtest.DECAY_POLICY_BACKTEST_SQL),
+    "hotel_scorecard": (scorecard.hotel_scorecard, scorecard.HOTEL_SCORECARD_SQL),
     "hotel_curve_scores": (recency.hotel_curve_scores, recency.HOTEL_CURVE_SCORES_SQL),
 }
