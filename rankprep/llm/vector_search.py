@@ -46,6 +46,15 @@ class VectorIndex:
         """The ``count`` lists nearest to each vector by direction."""
         return np.argsort(-(vectors @ self.centroids.T), axis=1, kind="stable")[:, :count]
 
+    def probed(self, queries: np.ndarray, sizes: np.ndarray, k: int) -> np.ndarray:
+        """Whether each query probes each list: the nearest ``probes``, and more until they hold ``k`` other vectors."""
+        order = self.lists(queries, len(self.centroids))
+        nearer = np.cumsum(sizes[order], axis=1) - sizes[order]
+        chosen = (np.arange(len(self.centroids)) < self.probes) | (nearer <= k)
+        probed = np.zeros(order.shape, bool)
+        np.put_along_axis(probed, order, chosen, axis=1)
+        return probed
+
     def borders(self, queries: np.ndarray, probed: np.ndarray, k: int) -> np.ndarray:
         """A product to ask of each query's candidates from the start: at least ``k`` of them reach it and pass the tests.
 
@@ -56,9 +65,7 @@ class VectorIndex:
         turned, norms, width = self.members @ self.rotation, np.linalg.norm(self.members, axis=1), self.members.shape[1]
         for at in range(0, len(queries) if len(self.members) > 2 * k else 0, 512):
             asked = queries[at:at + 512]
-            open_lists = np.zeros((len(asked), len(self.centroids)), bool)
-            np.put_along_axis(open_lists, probed[at:at + 512], True, axis=1)
-            products = np.where(open_lists[:, self.member_lists], asked @ self.members.T, -np.inf)
+            products = np.where(probed[at:at + 512][:, self.member_lists], asked @ self.members.T, -np.inf)
             near = np.argpartition(-products, 2 * k, axis=1)[:, :2 * k + 1]
             least = np.take_along_axis(products, near, axis=1).min(axis=1)
             steps = (asked @ self.rotation)[:, None, :] * turned[near]
@@ -157,7 +164,8 @@ def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, k: int = 20, m
 
     Both tables have ``vec_id`` and ``embedding``; a query's own id is no candidate of it. The score is the
     inner product of the original vectors in double precision, ties go to the smaller id. The index is
-    fitted on about ``most_sampled`` vectors and holds every row. Null, zero and non-finite vectors take no
+    fitted on about ``most_sampled`` vectors and holds every row; a query has fewer than ``k`` rows only if there are
+    fewer candidates. Null, zero and non-finite vectors take no
     part, and rows repeating an id count once in a result. An empty table gives an empty result.
     """
     spark = embeddings.sparkSession
@@ -171,14 +179,18 @@ def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, k: int = 20, m
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     index = spark.sparkContext.broadcast(fit_index(matrix(sample["embedding"]), total, k))
 
-    def listed(rows: DataFrame, probing: bool) -> DataFrame:
+    def listed(rows: DataFrame, sizes: np.ndarray | None = None) -> DataFrame:
+        """Rows by list: each in its own, or with the ``sizes`` of the lists, in all that a query probes."""
         def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 if batch.num_rows:
                     vectors = matrix(batch.column(1))
-                    lists = index.value.lists(vectors, index.value.probes if probing else 1)
-                    border = index.value.borders(vectors, lists, k) if probing else np.zeros(len(vectors))
-                    yield pa.record_batch([*batch.columns, pa.array(border), pa.array(list(lists.astype(np.int32)), pa.list_(pa.int32()))],
+                    if sizes is None:
+                        lists, border = list(index.value.lists(vectors, 1)), np.zeros(len(vectors))
+                    else:
+                        probed = index.value.probed(vectors, sizes, k)
+                        lists, border = [np.flatnonzero(row) for row in probed], index.value.borders(vectors, probed, k)
+                    yield pa.record_batch([*batch.columns, pa.array(border), pa.array([row.astype(np.int32) for row in lists], pa.list_(pa.int32()))],
                                           names=["vec_id", "embedding", "border", "lists"])
 
         kind = rows.schema["embedding"].dataType.simpleString()
@@ -190,7 +202,12 @@ def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, k: int = 20, m
                             right["border"].to_numpy(), index.value.rotation, k) if left.num_rows and right.num_rows else ([], [], [])
         return pa.table([pa.array(x, kind) for x, kind in zip(columns, (pa.int64(), pa.int64(), pa.float64()))], names=["query_id", "vec_id", "score"])
 
-    held, probing = listed(base, False), listed(asked, True)
+    held = listed(base)
+    # There are at most an eighth as many lists as sampled vectors.
+    sizes = np.zeros(len(index.value.centroids), np.int64)
+    for row in held.groupBy("list").agg(F.countDistinct("vec_id").alias("n")).collect():
+        sizes[row.list] = row.n
+    probing = listed(asked, sizes)
     # Every tile of a list meets every tile of the queries that probe it.
     held_tiles = held.select("list", F.col("tiles").alias("_held")).distinct()
     asked_tiles = probing.select("list", F.col("tiles").alias("_asked")).distinct()
