@@ -1,10 +1,10 @@
 """Find and mask personal data: strict formats, and look-alikes that boosted trees select.
 
 E-mail and IP addresses, payment cards and phone numbers in their strict formats are always found.
-Wider generators propose more, overlapping candidates, such as ``name (at) host.org`` or phone
-numbers that run into a card number. Gradient-boosted trees learn from the format and the surroundings of
-the strict finds which candidates look like them, and a threshold set on candidates not learned from
-keeps only those of high precision. Everything runs as DataFrame expressions.
+Wider generators propose more, overlapping candidates, such as ``name (at) host.org``, phone numbers without
+a country code, or passwords and access tokens. Gradient-boosted trees learn to tell them from harmless look-alikes by
+strict finds that are rewritten in place, and a threshold set on examples not learned from keeps only those of
+high precision. Everything runs as DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from rankprep.llm.storage import written
 from rankprep.runtime import table_path
 
 KINDS = ("email", "ip", "card", "phone")
+ALL_KINDS = (*KINDS, "secret")
 
 # Each run is matched from its start and without going back, so long runs take linear time.
 STRICT = {
@@ -34,9 +35,13 @@ WIDE = {
     "ip": r"(?<![0-9])[0-9]{1,3}(?:\x20?[.,]\x20?[0-9]{1,3}){3}(?![0-9])",
     "card": r"(?<![0-9])[0-9]{4}(?:[\x20-]?[0-9]{4}){2}[\x20-]?[0-9]{3,4}(?![0-9])",
     "phone": r"(?<![0-9])[+(]?[0-9](?:[\x20()./-]{0,2}[0-9]){6,14}(?![0-9])",
+    "secret": r"(?<![A-Za-z0-9_/+=-])(?=[A-Za-z_/+=-]*+[0-9])[A-Za-z0-9_/+=-]{12,}+",
 }
-MAY_HOLD = {"email": r"@|[(\[]at[)\]]", "ip": "[0-9]", "card": "[0-9]", "phone": "[0-9]"}
-CUES = r"(?i)(?:tel|phone|call|mobile|fax|mail|contact|write|card|visa|pay|ip|host|server|from)\W*$"
+MAY_HOLD = {"email": r"@|[(\[]at[)\]]", "ip": "[0-9]", "card": "[0-9]", "phone": "[0-9]", "secret": "[0-9]"}
+# Words shortly before a candidate that tell what it is.
+CUES = (r"(?i)(?:tel|phone|call|mobile|fax|mail|contact|write)[^\p{L}]*$",
+        r"(?i)(?:token|key|secret|passwor[dt]|pwd|auth|credentials?)[^\p{L}0-9]*$",
+        r"(?i)(?:order|invoice|no|nr|item|ref|part|version|section|page|commit|file)[^\p{L}]*$")
 
 _SPAN = "array<struct<start:int,end:int,value:string>>"
 
@@ -69,7 +74,7 @@ def is_valid(kind: str, value: Column) -> Column:
 
 
 def _labelled(spans: Column, kind: str) -> Column:
-    return F.transform(spans, lambda s: F.struct(s["start"].alias("start"), F.lit(KINDS.index(kind)).alias("kind_no"), s["end"].alias("end"), F.lit(kind).alias("kind")))
+    return F.transform(spans, lambda s: F.struct(s["start"].alias("start"), F.lit(ALL_KINDS.index(kind)).alias("kind_no"), s["end"].alias("end"), F.lit(kind).alias("kind")))
 
 
 def with_strict_spans(documents: DataFrame) -> DataFrame:
@@ -83,30 +88,77 @@ def with_strict_spans(documents: DataFrame) -> DataFrame:
     return found.withColumn("_strict", F.array_sort(F.concat(*map(valid, KINDS)))).drop(*[f"_{kind}" for kind in KINDS])
 
 
-def with_candidates(found: DataFrame) -> DataFrame:
-    """Add ``_wide``: what the wide generators propose, with the features that the trees use."""
+def with_candidates(texts: DataFrame) -> DataFrame:
+    """Add ``_wide``: what the wide generators propose, with the features that the trees use.
+
+    No feature repeats what the strict formats ask for, so that the trees judge what lacks it by its form and surroundings."""
     text = F.coalesce(F.col("text"), F.lit(""))
 
     def described(kind: str) -> Column:
         def candidate(s: Column) -> Column:
             before = F.substring(text, F.greatest(s["start"] - 15, F.lit(1)), F.least(s["start"], F.lit(16)))
             after, value = F.substring(text, s["end"] + 1, F.lit(1)), s["value"]
-            count = lambda pattern: F.length(value) - F.length(F.regexp_replace(value, pattern, ""))
-            yes = lambda condition: condition.cast("int")
-            features = [F.lit(KINDS.index(kind)), F.length(value), count("[0-9]"), count("[A-Za-z]"), count(r"\x20"), count(r"[().,/-]"),
-                        yes(value.startswith("+")), yes(value.contains("@")), F.length(F.regexp_extract(value, "^[^0-9]*([0-9]*)", 1)),
-                        yes(F.regexp_like(before, F.lit(r"[\p{L}\p{N}=\"'$.,-]$"))), yes(F.regexp_like(after, F.lit(r"[\p{L}\p{N}\"'%]"))),
-                        yes(F.regexp_like(before, F.lit(CUES)))]
-            covers = F.exists("_strict", lambda b: (b["start"] < s["end"]) & (b["end"] > s["start"]))
-            return F.struct(s["start"].alias("start"), F.lit(KINDS.index(kind)).alias("kind_no"), s["end"].alias("end"), F.lit(kind).alias("kind"),
-                            covers.alias("strict"), F.array(*[f.cast("double") for f in features]).alias("features"))
+            count = lambda pattern: F.regexp_count(value, F.lit(pattern))
+            features = [F.lit(ALL_KINDS.index(kind)), F.length(value), count("[0-9]"), count("[0-9]+"), count("[A-Za-z]"), count(r"[\x20().,/-]"),
+                        F.regexp_like(before, F.lit(r"[\p{L}\p{N}$.,-]$")), F.regexp_like(after, F.lit(r"[\p{L}%]")),
+                        *[F.regexp_like(before, F.lit(cue)) for cue in CUES]]
+            return F.struct(s["start"].alias("start"), F.lit(ALL_KINDS.index(kind)).alias("kind_no"), s["end"].alias("end"), F.lit(kind).alias("kind"),
+                            F.array(*[f.cast("double") for f in features]).alias("features"))
 
         return F.transform(f"_wide_{kind}", candidate)
 
-    proposed = found.withColumns({f"_wide_{kind}": find_all(text, WIDE[kind], MAY_HOLD[kind]) for kind in WIDE})
+    proposed = texts.withColumns({f"_wide_{kind}": find_all(text, WIDE[kind], MAY_HOLD[kind]) for kind in WIDE})
     return proposed.withColumn("_wide", F.concat(*map(described, WIDE))).drop(*[f"_wide_{kind}" for kind in WIDE])
 
 
+def _rewritten(value: Column, kind: Column) -> Column:
+    """Strict finds in other words: ``lead``, new ``value`` and the ``kind_no`` it is an example of, -1 for a harmless look-alike."""
+    digits, invented = F.regexp_replace(value, "[^0-9]", ""), F.substring(F.sha2(F.reverse(value), 256), 1, 20)
+    local = F.substring(digits, -10, 10)
+    grouped = F.concat_ws(" ", F.substring(local, 1, 3), F.substring(local, 4, 3), F.substring(local, 7, 4))
+    example = lambda lead, text, of: F.struct(F.lit(lead).alias("lead"), text.alias("value"), F.lit(ALL_KINDS.index(of) if of else -1).alias("kind_no"))
+    anywhere = [example(f" {word} {sign} ", F.concat(F.lit(quote), invented), "secret") for word, sign, quote in (
+        ("token", "=", '"'), ("api_key", ":", ""), ("password", ":", ""), ("secret", "=", "'"))]
+    anywhere += [example(lead, invented, None) for lead in (" commit ", " ", " file ")]
+    plain = F.regexp_replace(value, "[0-9]", "")
+    by_kind = {
+        "email": [example(" ", F.regexp_replace(plain, "@", " (at) "), "email"), example(" from ", F.regexp_replace(plain, r"@.*?([^.@]+\.[^.]+)$", " (at) $1"), "email"),
+                  example(" ", F.regexp_replace(value, "@", " (at) "), "email"), example(" mail ", F.regexp_replace(value, "@", " [at] "), "email"),
+                  example(" ", F.regexp_replace(F.regexp_replace(value, "@", " (at) "), r"\.", " (dot) "), "email")],
+        "phone": [example(" call ", grouped, "phone"), example(" phone: ", F.regexp_replace(grouped, " ", "-"), "phone"), example(" tel. ", local, "phone"),
+                  example(" order ", local, None), example(" invoice no. ", grouped, None), example(" ", local, None), example(" item ", F.regexp_replace(grouped, " ", "-"), None)],
+        "card": [example(" ", F.concat(F.substring(digits, 1, 15), (9 - F.substring(digits, 16, 1).cast("int")).cast("string")), None)],
+    }
+    chosen = F.array(*anywhere)
+    for name, examples in by_kind.items():
+        chosen = F.when(kind == name, F.concat(F.array(*anywhere), F.array(*examples))).otherwise(chosen)
+    return chosen
+
+
+def span_examples(documents: DataFrame) -> DataFrame:
+    """``key``, ``features`` and ``label`` of candidates to learn from.
+
+    Each strict find is written anew in several ways between the words around it. What the generators propose in the
+    documents themselves counts as harmless unless a telling word stands before it.
+    """
+    found = written(with_candidates(with_strict_spans(documents.select("text"))), "sampled-spans")
+    finds = found.select("text", F.explode("_strict").alias("s"))
+    around = finds.select(F.substring("text", F.greatest(F.col("s.start") - 30, F.lit(1)), F.least("s.start", F.lit(30))).alias("before"),
+                          F.substring("text", F.col("s.end") + 1, F.lit(15)).alias("after"),
+                          F.explode(_rewritten(F.substring("text", F.col("s.start") + 1, F.col("s.end") - F.col("s.start")), F.col("s.kind"))).alias("new"))
+    lead = F.concat("before", "new.lead")
+    made = around.select(F.concat(lead, "new.value", "after").alias("text"), F.length(lead).alias("_from"),
+                         (F.length(lead) + F.length("new.value")).alias("_to"), F.col("new.kind_no").alias("_is"))
+    fits = with_candidates(made).select("text", "_is", F.explode(F.filter(
+        "_wide", lambda s: (s["start"] < F.col("_to")) & (s["end"] > F.col("_from")))).alias("s"))
+    rewritten = fits.select("text", "s.start", "s.features", (F.col("_is") == F.col("s.kind_no")).cast("double").alias("label"))
+    alone = F.filter("_wide", lambda s: ~F.exists("_strict", lambda b: (b["start"] < s["end"]) & (b["end"] > s["start"]))
+                     & (F.aggregate(F.slice(s["features"], -len(CUES), 2), F.lit(0.0), lambda total, cue: total + cue) == 0))
+    natural = found.select("text", F.explode(alone).alias("s")).select("text", "s.start", "s.features", F.lit(0.0).alias("label"))
+    key = F.pmod(F.xxhash64("text", "start"), F.lit(1_000_000)).alias("key")
+    return rewritten.unionByName(natural).select(key, "features", "label")
+
+
 @dataclass(frozen=True)
 class SpanSelector:
     """Boosted trees as nested conditions, and the sum from which a candidate is selected."""
@@ -134,15 +186,14 @@ def _conditions(node):
     return split.featureIndex(), float(split.threshold()), _conditions(node.leftChild()), _conditions(node.rightChild())
 
 
-def fit_selector(candidates: DataFrame, caution: int = 9) -> SpanSelector | None:
-    """Learn which candidates look like strict finds from ``key``, ``features`` and ``strict``.
+def fit_selector(examples: DataFrame, caution: int = 9) -> SpanSelector | None:
+    """Learn from ``key``, ``features`` and ``label`` which candidates are personal data.
 
-    A quarter of the candidates, by ``key``, sets the threshold where most strict finds are selected if a
-    wrong selection costs as much as ``caution`` misses. Returns nothing where strict finds or other
-    candidates are missing, or no threshold pays; then only strict finds count.
+    A quarter of the examples, by ``key``, sets the threshold where most of it is selected if a wrong selection
+    costs as much as ``caution`` misses. Returns nothing where examples of either label are missing, or no threshold
+    pays; then only strict finds count.
     """
-    rows = written(candidates.select("key", F.col("strict").cast("double").alias("label"),
-                                     array_to_vector("features").alias("features")), "span-candidates")
+    rows = written(examples.select("key", "label", array_to_vector("features").alias("features")), "span-examples")
     learned = rows.filter("key % 4 != 0")
     if learned.select("label").distinct().count() < 2:
         return None
@@ -161,25 +212,24 @@ def fit_selector(candidates: DataFrame, caution: int = 9) -> SpanSelector | None
     return SpanSelector(trees, threshold - 1e-5) if threshold is not None else None
 
 
-def with_spans(documents: DataFrame, most_candidates: int = 20_000) -> DataFrame:
+def with_spans(documents: DataFrame, most_documents: int = 20_000) -> DataFrame:
     """Add ``_strict`` and ``_spans``, all personal data of every whole text, by start and kind.
 
     Both are arrays of ``start``, ``kind_no``, ``end`` (code points, end exclusive) and ``kind``. Strict
     finds always stay; a selected candidate is added if it overlaps none of them and no earlier one. The
-    trees learn from about ``most_candidates`` candidates, chosen by a hash of the text; everything else
+    trees learn from about ``most_documents`` documents, chosen by a hash of the text; everything else
     covers all rows. A null or empty text has no spans.
     """
-    found = written(with_candidates(with_strict_spans(documents)), "span-finds")
-    offered = found.select(F.xxhash64("text").alias("text_key"), F.explode("_wide").alias("span")).select(
-        "text_key", F.pmod(F.xxhash64("text_key", "span.start"), F.lit(1_000_000)).alias("key"), "span.features", "span.strict")
-    share = min(1.0, most_candidates / max(1, found.agg(F.sum(F.size("_wide"))).first()[0] or 0))
-    selector = fit_selector(offered.filter(F.pmod("text_key", F.lit(1_000_000)) < share * 1_000_000))
+    share = min(1.0, most_documents / max(1, documents.count()))
+    selector = fit_selector(span_examples(documents.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)))
     none = F.array().cast("array<struct<start:int,kind_no:int,end:int,kind:string>>")
-    chosen = none
-    if selector:
-        alone = F.array_sort(F.filter("_wide", lambda s: ~s["strict"] & selector.selects(s["features"])))
-        plain = F.transform(alone, lambda s: F.struct(s["start"], s["kind_no"], s["end"], s["kind"]))
-        chosen = F.aggregate(plain, none, lambda kept, s: F.when(F.exists(kept, lambda k: k["end"] > s["start"]), kept).otherwise(F.concat(kept, F.array(s))))
+    if not selector:
+        return with_strict_spans(documents).withColumn("_spans", F.col("_strict"))
+    found = with_candidates(with_strict_spans(documents))
+    apart = lambda s: ~F.exists("_strict", lambda b: (b["start"] < s["end"]) & (b["end"] > s["start"]))
+    alone = F.array_sort(F.filter("_wide", lambda s: selector.selects(s["features"]) & apart(s)))
+    plain = F.transform(alone, lambda s: F.struct(s["start"], s["kind_no"], s["end"], s["kind"]))
+    chosen = F.aggregate(plain, none, lambda kept, s: F.when(F.exists(kept, lambda k: k["end"] > s["start"]), kept).otherwise(F.concat(kept, F.array(s))))
     return found.withColumn("_spans", F.array_sort(F.concat("_strict", chosen))).drop("_wide")
 
 
@@ -188,9 +238,10 @@ def _written_out(spans: str) -> Column:
 
 
 def masked_documents(documents: DataFrame) -> DataFrame:
-    """The same rows and columns with personal data in ``text`` replaced by ``[EMAIL]``, ``[IP]``, ``[CARD]`` or
-    ``[PHONE]``. Overlapping spans become one, named after the first; other texts stay as they are."""
-    found = with_spans(documents)
+    """The same rows and columns with personal data in ``text`` replaced by ``[EMAIL]``, ``[IP]``, ``[CARD]``, ``[PHONE]``
+    or ``[SECRET]``. Overlapping spans become one, named after the first; other texts stay as they are."""
+    whole = F.struct(*[F.col(f"`{name}`") for name in documents.columns]).alias("document")
+    found = with_spans(documents.select(whole, "text"))
     last = lambda kept: F.element_at(kept, -1)
     joined = F.aggregate("_spans", F.array().cast("array<struct<start:int,end:int,kind:string>>"), lambda kept, s: F.when(
         (F.size(kept) > 0) & (F.get(kept, F.size(kept) - 1)["end"] > s["start"]),
@@ -203,7 +254,7 @@ def masked_documents(documents: DataFrame) -> DataFrame:
         F.substring("text", end_before(i) + 1, s["start"] - end_before(i)), F.lit("["), F.upper(s["kind"]), F.lit("]")))
     rest = F.substring("text", end_before(F.size("_merged")) + 1, F.length("text"))
     masked = merged.withColumn("_masked", F.when(F.size("_merged") > 0, F.concat(F.array_join(parts, ""), rest)).otherwise(F.col("text")))
-    return masked.select(*[F.col("_masked").alias(c) if c == "text" else F.col(c) for c in documents.columns])
+    return masked.select(*[F.col("_masked").alias(c) if c == "text" else F.col(f"document.`{c}`") for c in documents.columns])
 
 
 def corpus_personal_data(spark: SparkSession, tables: str) -> DataFrame:

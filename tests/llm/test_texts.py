@@ -41,6 +41,24 @@ def test_strict_spans_and_masking(spark):
     assert masked_documents(frame.limit(0)).count() == 0
 
 
+def test_selected_spans_lie_outside_the_strict_formats(spark):
+    rng = random.Random(3)
+    words = ["river", "stone", "green", "walks", "seven", "quiet", "paper"]
+    said = lambda: " ".join(rng.choices(words, k=12))
+    # Made-up addresses, numbers and tokens.
+    rows = [f"{said()} {rng.choice(words)}.{i}@mail{i % 7}.example.com {said()}" if i % 2 else
+            f"{said()} +1 ({rng.randrange(200, 999)}) 555-{rng.randrange(1000, 9999)} {said()}" for i in range(300)]
+    rows += [f"{said()} {rng.randrange(10 ** 9, 10 ** 10)} {said()}" for _ in range(100)]
+    asked = {"mail name (at) host.org today": "[EMAIL]", "you can call 555 123 4567 at noon": "[PHONE]", 'and token = "04dbebab91ab85687d33" here': "[SECRET]",
+             "your order 5551234567 has left": None, "see invoice no. 555 123 4567 first": None, "in commit 04dbebab91ab85687d33 of may": None}
+    frame = spark.createDataFrame([(i, text, 1, "x") for i, text in enumerate([*asked, *rows])], "doc_id long, text string, _email int, _spans string")
+    masked = masked_documents(frame)
+    assert masked.columns == frame.columns
+    found = {row.doc_id: row.text for row in masked.filter(f"doc_id < {len(asked)}").collect()}
+    for i, (text, kind) in enumerate(asked.items()):
+        assert (kind in found[i]) if kind else found[i] == text, found[i]
+
+
 def test_toxicity_learns_marked_words(spark):
     random.seed(5)
     calm, harsh = [f"word{i}" for i in range(300)], ["nastyword", "vileword"]  # made up for the test
