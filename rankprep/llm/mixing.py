@@ -143,8 +143,9 @@ def mixed_documents(documents: DataFrame, **options) -> DataFrame:
     """
     copies = mix_sources(documents, **options).filter("taken > 0").groupBy("doc_id", "source", "text_key").agg(
         F.round(F.sum("taken") / F.sum("size")).cast("int").alias("copies")).filter("copies > 0")
-    taken = copies.select(F.col("doc_id").alias("_id"), F.col("source").alias("_source"),
-                          F.col("text_key").alias("_key"), "copies")
+    # Written, so that its size is known: a small table goes to the texts, and not the texts to it.
+    taken = written(copies.select(F.col("doc_id").alias("_id"), F.col("source").alias("_source"),
+                                  F.col("text_key").alias("_key"), "copies"), "document-copies")
     same = (F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key"))
             & F.col("source").cast("string").eqNullSafe(F.col("_source")))
     return documents.join(taken, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), taken["copies"]))).select(

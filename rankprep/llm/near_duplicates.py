@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,19 +89,34 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 4) -> DataF
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
+def _numbered(documents: DataFrame) -> DataFrame:
+    """The whole rows as ``document``, their id and text, and ``_row``, which tells each row from all others.
+
+    Rows read from files are told apart by file and place. Others are written first, as numbers given to them may
+    differ when they are computed again.
+    """
+    place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("at")).alias("_row")
+    columns = [F.struct(*[F.col(f"`{name}`") for name in documents.columns]).alias("document"), "doc_id", "text", place]
+    try:
+        return documents.select(*columns)
+    except AnalysisException:
+        return written(documents, "documents").select(*columns)
+
+
 def without_near_duplicates(documents: DataFrame, shingle_words: int = 4) -> DataFrame:
     """One row of each group of near duplicates, with all its columns: the one with the smallest ``doc_id``.
 
     Rows are told apart by a number of their own, so ids may be missing or repeat: different texts with
     the same id or none all stay. A row without an id is kept only if its whole group has none.
     """
-    # Written, as the numbers may differ when the documents are read again.
-    rows = written(documents.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    rows = _numbered(documents)
     marked = fingerprints(rows, shingle_words, "_row")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")).alias("first")
     distinct = written(marked.groupBy("fingerprint").agg(first), "distinct-fingerprints")
-    kept = _with_components(distinct).groupBy("component").agg(F.min("first").alias("first")).select("first._row")
-    return rows.join(kept, "_row", "left_semi").drop("_row")
+    kept = _with_components(distinct).groupBy("component").agg(F.min("first").alias("first")).select("first._row.*")
+    # Written, so that its size is known: a small table goes to the texts, and not the texts to it.
+    kept = written(kept, "kept-rows")
+    return rows.join(kept, (F.col("_row.file") == kept["file"]) & (F.col("_row.at") == kept["at"]), "left_semi").select("document.*")
 
 
 def corpus_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:

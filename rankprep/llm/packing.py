@@ -62,12 +62,12 @@ def plan_best_fit(counts: dict[int, int], capacity: int) -> list[tuple[int, int,
     return slots
 
 
-def token_pieces(documents: DataFrame, vocabulary: str, sequence_length: int = SEQUENCE_LENGTH) -> DataFrame:
+def token_pieces(documents: DataFrame, vocabulary: str, sequence_length: int = SEQUENCE_LENGTH, id_bytes: int = 4) -> DataFrame:
     """Encode whole texts, close each with id 2 and cut those longer than a sequence; written once.
 
     A cut document's first piece takes the remainder, so all others are full. Only ``doc_id`` and
     ``text`` are read; a null text is an empty one and has one piece, rows that share a ``doc_id`` are
-    separate documents, told apart by ``document``. ``ids`` holds little-endian unsigned 32-bit integers.
+    separate documents, told apart by ``document``. ``ids`` holds little-endian unsigned integers of ``id_bytes`` bytes.
     ``nth`` numbers the pieces of a length within ``part``, the task that wrote them.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,8 +82,9 @@ def token_pieces(documents: DataFrame, vocabulary: str, sequence_length: int = S
                 start, stop = 0, (len(ids) // 4 - 1) % sequence_length + 1
                 piece = 0
                 while start < len(ids) // 4:
-                    rows.append((doc_id, piece, start, stop - start, ids[4 * start:4 * stop], part, seen[stop - start],
-                                 document))
+                    own = ids[4 * start:4 * stop]
+                    rows.append((doc_id, piece, start, stop - start, own if id_bytes == 4 else np.frombuffer(own, "<u4").astype(f"<u{id_bytes}").tobytes(),
+                                 part, seen[stop - start], document))
                     seen[stop - start] += 1
                     start, stop, piece = stop, stop + sequence_length, piece + 1
                 document += 1
@@ -137,8 +138,22 @@ def packed_sequences(placed: DataFrame) -> DataFrame:
 
 
 def training_sequences(documents: DataFrame) -> DataFrame:
-    """Pack every document and return the sequences with their token ids, as ``packed_sequences`` does."""
-    return packed_sequences(place_pieces(token_pieces(documents, tokenizer_file())))
+    """Pack every document and return the sequences with their token ids, as ``packed_sequences`` does.
+
+    Until the sequences are joined, ids take two bytes where the vocabulary allows it.
+    """
+    vocabulary = tokenizer_file()
+    id_bytes = 2 if encoder(vocabulary).vocabulary_size() <= 1 << 16 else 4
+    packed = packed_sequences(place_pieces(token_pieces(documents, vocabulary, id_bytes=id_bytes)))
+    if id_bytes == 4:
+        return packed
+
+    def widen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = [np.frombuffer(line, "<u2").astype("<u4").tobytes() for line in batch.column("ids").to_pylist()]
+            yield batch.set_column(batch.schema.get_field_index("ids"), "ids", pa.array(ids, pa.binary()))
+
+    return packed.mapInArrow(widen, packed.schema)
 
 
 def corpus_packing(spark: SparkSession, tables: str) -> DataFrame:

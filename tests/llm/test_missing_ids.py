@@ -21,3 +21,12 @@ def test_mix_keeps_documents_without_ids(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     mixed = mixed_documents(docs, share=1.0, block_words=10)
     assert sorted(row.text for row in mixed.collect()) == sorted(row[1] for row in rows)
+
+
+def test_rows_of_files_are_told_apart_without_a_copy(spark, tmp_path):
+    rows = [(1, f"{'same words over and over ' * 9}", "a", i) for i in range(40)] + [(2, " ".join(f"w{i}" for i in range(60)), "a", 7)]
+    path = str(tmp_path / "docs")
+    spark.createDataFrame(rows, "doc_id long, text string, source string, _row int").repartition(3).write.parquet(path)
+    kept = without_near_duplicates(spark.read.parquet(path))
+    assert kept.columns == ["doc_id", "text", "source", "_row"]
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 2]
