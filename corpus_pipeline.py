@@ -7,6 +7,7 @@ all but the last return the columns of ``documents``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rankprep.llm import mixing, near_duplicates, packing, personal_data, toxicity
 from rankprep.llm.storage import written
@@ -16,7 +17,8 @@ from rankprep.runtime import table_path
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents that the model learned from the labelled ones calls toxic."""
     model = toxicity.learned_model(docs, spark.read.parquet(table_path(tables, "labels")))
-    return toxicity.with_toxicity(docs, model, "_toxicity").filter("_toxicity < 0.5").drop("_toxicity")
+    whole = docs.select(F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("document"), "text")
+    return toxicity.with_toxicity(whole, model).filter("score < 0.5").select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
