@@ -127,7 +127,7 @@ def _rewritten(value: Column, kind: Column) -> Column:
                   example(" ", F.regexp_replace(F.regexp_replace(value, "@", " (at) "), r"\.", " (dot) "), "email")],
         "phone": [example(" call ", grouped, "phone"), example(" phone: ", F.regexp_replace(grouped, " ", "-"), "phone"), example(" tel. ", local, "phone"),
                   example(" order ", local, None), example(" invoice no. ", grouped, None), example(" ", local, None), example(" item ", F.regexp_replace(grouped, " ", "-"), None)],
-        "card": [example(" ", F.concat(F.substring(digits, 1, 15), (9 - F.substring(digits, 16, 1).cast("int")).cast("string")), None)],
+        "card": [example(" ", F.concat(F.translate(F.substring(digits, 1, 1), "0123456789", "1234567890"), F.substring(digits, 2, 18)), None)],
     }
     chosen = F.array(*anywhere)
     for name, examples in by_kind.items():

@@ -49,6 +49,7 @@ def test_selected_spans_lie_outside_the_strict_formats(spark):
     rows = [f"{said()} {rng.choice(words)}.{i}@mail{i % 7}.example.com {said()}" if i % 2 else
             f"{said()} +1 ({rng.randrange(200, 999)}) 555-{rng.randrange(1000, 9999)} {said()}" for i in range(300)]
     rows += [f"{said()} {rng.randrange(10 ** 9, 10 ** 10)} {said()}" for _ in range(100)]
+    rows += [f"{said()} 4222222222222 {said()}", "378282246310005", "4111 1111 1111 1111"]  # test numbers of 13 to 16 digits
     asked = {"mail name (at) host.org today": "[EMAIL]", "you can call 555 123 4567 at noon": "[PHONE]", 'and token = "04dbebab91ab85687d33" here': "[SECRET]",
              "your order 5551234567 has left": None, "see invoice no. 555 123 4567 first": None, "in commit 04dbebab91ab85687d33 of may": None}
     frame = spark.createDataFrame([(i, text, 1, "x") for i, text in enumerate([*asked, *rows])], "doc_id long, text string, _email int, _spans string")
