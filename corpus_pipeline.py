@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankprep.llm import mixing, near_duplicates, packing, personal_data, toxicity
-from rankprep.llm.storage import written
-from rankprep.runtime import table_path
+from rankprep.runtime import table_path, written
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

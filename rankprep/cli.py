@@ -19,7 +19,7 @@ from rankprep.operators.extract import (BOOKING_COLUMNS, EXTRACT_SOURCE, PRICED_
                                         conform_booking_ids, extract_details, scoped_bookings, search_rows)
 from rankprep.operators.ledger import LEDGER_COLUMNS, price_bookings
 from rankprep.operators.scope import Scope, filter_day_range, month_number, today_in_india
-from rankprep.plans import bookings, details, incremental, popularity, recency, search_stats
+from rankprep.plans import bookings, details, examples, identities, incremental, popularity, recency, search_stats
 from rankprep.plans.preparation import LOGS, publish_ranking_data, sessions_by_day
 from rankprep.plans.published import publish
 from rankprep.plans.searches import kept_searches
@@ -126,6 +126,14 @@ def run_search_log_quality(spark: SparkSession, args) -> None:
     write_partitioned(search_stats.search_log_quality(spark, args.tables), args.out, ["day"])
 
 
+def run_ranking_examples(spark: SparkSession, args) -> None:
+    write_partitioned(examples.examples(spark, args.tables), args.out, ["day"])
+
+
+def run_visitor_identities(spark: SparkSession, args) -> None:
+    write_table(identities.visitor_identities(spark, args.tables), args.out)
+
+
 def run_daily_sessions(spark: SparkSession, args) -> None:
     done = incremental.run_daily_sessions(spark, args.tables, args.out, args.progress, args.max_units)
     print(f"processed {len(done)} day partitions")
@@ -190,6 +198,8 @@ JOBS = {
     "search-log-quality": run_search_log_quality,
     "search-log-quarantine": run_search_quarantine,
     "detail-log-quality": run_detail_log_quality,
+    "ranking-examples": run_ranking_examples,
+    "visitor-identities": run_visitor_identities,
     "daily-sessions": run_daily_sessions,
     "monthly-ledger": run_monthly_ledger,
     "stream-searches": run_stream_searches,

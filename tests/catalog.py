@@ -1,7 +1,7 @@
 """Job functions paired with their DuckDB reference SQL, for the comparison tests."""
 
 from rankprep.plans import (
-    attribution, backtest, bookings, details, incremental, popularity, preparation, recency, scorecard, search_stats, searches)
+    attribution, backtest, bookings, details, examples, incremental, popularity, preparation, recency, scorecard, search_stats, searches)
 from rankprep.streaming import jobs as streaming
 
 WITH_SQL = {
@@ -69,5 +69,7 @@ WITH_SQL = {
     "prepare_ranking_data": (preparation.prepare_ranking_data, preparation.PREPARE_RANKING_DATA_SQL),
     "decay_policy_backtest": (backtest.decay_policy_backtest, backtest.DECAY_POLICY_BACKTEST_SQL),
     "hotel_scorecard": (scorecard.hotel_scorecard, scorecard.HOTEL_SCORECARD_SQL),
+    "ranking_examples": (examples.ranking_examples, examples.RANKING_EXAMPLES_SQL),
+    "ranking_replay": (examples.ranking_replay, examples.RANKING_REPLAY_SQL),
     "hotel_curve_scores": (recency.hotel_curve_scores, recency.HOTEL_CURVE_SCORES_SQL),
 }
