@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from rankprep.runtime import written
 
 BANDS = 16  # bands of squared distance for each doubling
+SHARES = 32  # tasks that a large group is dealt over when its rows meet their estimate
 _ESTIMATE = "center array<double>, whitening array<double>, log_determinant double"
 
 
@@ -74,10 +75,17 @@ def _estimated(moments: DataFrame, least_spread: np.ndarray, factor: float) -> D
     return moments.select("group", "start", "moments").mapInArrow(solve, f"group {group}, start int, {_ESTIMATE}")
 
 
+def _with_estimates(rows: DataFrame, estimates: DataFrame) -> DataFrame:
+    """Rows with their group's estimates. A large group is split by where its rows were read, never dealt to one task."""
+    share = F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1)))
+    split = rows.withColumn("_share", F.spark_partition_id() % SHARES)
+    return split.join(estimates.withColumn("_share", share), ["group", "_share"]).drop("_share")
+
+
 def _nearest_half(rows: DataFrame, estimates: DataFrame, width: int) -> DataFrame:
     """Moments of the nearest half of each group under each estimate, in whole bands of distance."""
     band = F.floor(BANDS * F.log2(squared_distance("vector", width) + 1e-9)).alias("band")
-    bands = rows.join(estimates, "group").groupBy("group", "start", band).agg(_summed_moments("vector", width))
+    bands = _with_estimates(rows, estimates).groupBy("group", "start", band).agg(_summed_moments("vector", width))
     one = Window.partitionBy("group", "start")
     nearer = F.coalesce(F.sum(F.get("moments", F.lit(0))).over(one.orderBy("band").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
     total = F.sum(F.get("moments", F.lit(0))).over(one)
@@ -108,6 +116,6 @@ def robust_estimates(rows: DataFrame, least_spread: tuple[float, ...], most_step
     best = estimates.groupBy("group").agg(F.min_by(F.struct("center", "whitening"), F.struct("log_determinant", "start")).alias("best"))
     # Vectors that the half accepts as its like make the final estimate more exact.
     share = 0.975
-    accepted = rows.join(best.select("group", "best.*"), "group").filter(squared_distance("vector", width) <= quantile(share, width))
+    accepted = _with_estimates(rows, best.select("group", "best.*")).filter(squared_distance("vector", width) <= quantile(share, width))
     final = accepted.groupBy("group").agg(_summed_moments("vector", width)).withColumn("start", F.lit(0))
     return written(_estimated(final, spread, truncation(share, width)).select("group", "center", "whitening"), "estimates")
