@@ -5,6 +5,9 @@ segments differ in at most 2 bits together: either one is equal and the other at
 or each is 1 bit apart. Decoding a segment and its 1-bit neighbours to Golay codewords gives up to 6
 indices that near segments share, so such pairs meet under a key of two segments, and the exact bit
 distance then decides. Only distinct fingerprints are compared: copies of any number are one.
+
+Every joined table has about a row per document, so joins are merged: nothing that grows with the documents is
+broadcast through the driver.
 """
 
 from __future__ import annotations
@@ -62,13 +65,13 @@ def near_fingerprints(distinct: DataFrame) -> DataFrame:
     """Pairs ``a``, ``b`` of different fingerprints at most 4 bits apart; a pair can occur repeatedly."""
     close = (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= MOST_BITS)
     left, right = _keyed(distinct, True, "a"), _keyed(distinct, False, "b")
-    return left.join(right, (left["key"] == right["key"]) & close).select("a", "b")
+    return left.join(right.hint("merge"), (left["key"] == right["key"]) & close).select("a", "b")
 
 
 def _with_components(distinct: DataFrame) -> DataFrame:
     """Add to distinct fingerprints the ``component`` that their links lead to."""
-    groups = connected_components(near_fingerprints(distinct))
-    return distinct.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
+    groups = connected_components(near_fingerprints(distinct)).withColumnRenamed("node", "fingerprint")
+    return distinct.join(groups.hint("merge"), "fingerprint", "left").withColumn(
         "component", F.coalesce("component", "fingerprint"))
 
 
@@ -113,9 +116,7 @@ def without_near_duplicates(documents: DataFrame, shingle_words: int = 4) -> Dat
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")).alias("first")
     distinct = written(marked.groupBy("fingerprint").agg(first), "distinct-fingerprints")
     kept = _with_components(distinct).groupBy("component").agg(F.min("first").alias("first")).select("first._row.*")
-    # Written, so that its size is known: a small table goes to the texts, and not the texts to it.
-    kept = written(kept, "kept-rows")
-    return rows.join(kept, (F.col("_row.file") == kept["file"]) & (F.col("_row.at") == kept["at"]), "left_semi").select("document.*")
+    return rows.join(kept.hint("merge"), (F.col("_row.file") == kept["file"]) & (F.col("_row.at") == kept["at"]), "left_semi").select("document.*")
 
 
 def corpus_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:

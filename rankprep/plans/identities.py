@@ -33,10 +33,10 @@ def linked_identities(rows: DataFrame) -> DataFrame:
     # Linking the first identifier of a row to the others is enough to connect them all.
     links = together.select(F.col("ids")[0].alias("a"), F.explode(F.slice("ids", 2, 2)).alias("b"))
     groups = connected_components(links)
-    alone = together.select(F.explode("ids").alias("node")).distinct().join(groups, "node", "left_anti")
+    alone = together.select(F.explode("ids").alias("node")).distinct().join(groups.hint("merge"), "node", "left_anti")
     people = written(groups.unionByName(alone.withColumn("component", F.col("node"))), "people")
     sizes = people.groupBy("component").agg(F.count(F.lit(1)).alias("identifiers"))
-    return people.join(sizes, "component").select(F.col("node").alias("identifier"), F.col("component").alias("person"), "identifiers")
+    return people.join(sizes.hint("merge"), "component").select(F.col("node").alias("identifier"), F.col("component").alias("person"), "identifiers")
 
 
 def visitor_identities(spark: SparkSession, tables_dir: str) -> DataFrame:

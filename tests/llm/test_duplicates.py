@@ -1,6 +1,7 @@
 from collections import defaultdict
 
 import numpy as np
+import pytest
 
 from rankprep.llm.fingerprints import simhash
 from rankprep.llm.near_duplicates import near_duplicate_groups, segment_keys, without_near_duplicates
@@ -48,6 +49,19 @@ def test_components_of_paths_rings_and_stars(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
+@pytest.fixture
+def no_broadcast_tables(spark):
+    """Joins fail that would send a table through the driver."""
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1")
+    yield
+    spark.conf.unset("spark.sql.maxBroadcastTableSize")
+
+
+def test_nothing_that_grows_with_the_links_is_broadcast(spark, no_broadcast_tables):
+    links = spark.createDataFrame([(i, i + 1) for i in range(9)], "a long, b long")
+    assert {r.component for r in connected_components(links).collect()} == {0}
+
+
 def test_near_duplicate_groups_equal_all_pairs(spark):
     docs = documents(spark)
     prints = {r.doc_id: simhash(r.text, 4) for r in docs.collect()}
