@@ -86,8 +86,8 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 4) -> DataF
     distinct = written(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
     placed = _with_components(distinct)
     smallest = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    by_print = placed.join(smallest, "component").select("fingerprint", "component_id")
-    return marked.join(by_print, "fingerprint").select(
+    by_print = placed.join(smallest.hint("merge"), "component").select("fingerprint", "component_id")
+    return marked.join(by_print.hint("merge"), "fingerprint").select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 

@@ -62,6 +62,12 @@ def test_nothing_that_grows_with_the_links_is_broadcast(spark, no_broadcast_tabl
     assert {r.component for r in connected_components(links).collect()} == {0}
 
 
+def test_nothing_that_grows_with_the_documents_is_broadcast(spark, no_broadcast_tables):
+    docs = documents(spark)
+    groups = {r.component_id for r in near_duplicate_groups(docs).collect()}
+    assert {r.doc_id for r in without_near_duplicates(docs).collect()} == groups
+
+
 def test_near_duplicate_groups_equal_all_pairs(spark):
     docs = documents(spark)
     prints = {r.doc_id: simhash(r.text, 4) for r in docs.collect()}
