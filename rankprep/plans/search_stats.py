@@ -22,16 +22,16 @@ from rankprep.sources.tables import read_table
 TOP_SHOWN = 20
 
 
-def session_pages(spark: SparkSession, tables_dir: str, scope: Scope = ALL, searches_filter=None) -> DataFrame:
+def session_pages(spark: SparkSession, tables_dir: str, scope: Scope = ALL, searches_filter=None, extra: tuple = ()) -> DataFrame:
     """Session roll-up: context, ``sessionId``, ``searchTime``, ``pages`` and ``hotels``.
 
     ``searches_filter`` may restrict the flat searches on context columns only; a session
-    lies inside one context, so such a filter keeps the remaining sessions exact.
+    lies inside one context, so such a filter keeps the remaining sessions exact. ``extra`` adds aggregate columns.
     """
     rows = search_rows(read_table(spark, tables_dir, "search_log"), scope)
     if searches_filter is not None:
         rows = rows.where(searches_filter)
-    return session_rollup(session_ids(rows))
+    return session_rollup(session_ids(rows), extra=extra)
 
 
 def _shown(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,27 +43,18 @@ def _shown(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hotel_impressions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per city and hotel: impressions, searches showing it and sessions showing it.
 
-    A page counts towards ``searches`` at the first position the hotel holds on it; a session
-    counts once through the distinct hotels of its ``hotels``. The two partial roll-ups are
-    combined by a union and one more grouping (NULL cities stay their own group).
+    All three come from the session roll-up, so the result pages are read and shuffled for it alone. A page counts towards
+    ``searches`` at the first position the hotel holds on it: the few further ones are collected as ``repeats``.
     """
-    first_on_page = F.array_position(F.col("ranks"), F.col("hotel")) == F.col("position")
-    per_page = (_shown(spark, tables_dir)
-                .groupBy("vcid", "hotel")
-                .agg(F.count(F.lit(1)).alias("impressions"),
-                     F.sum(F.when(first_on_page, 1).otherwise(0)).cast("bigint").alias("searches"),
-                     F.lit(0).cast("bigint").alias("sessions")))
-    per_session = (session_pages(spark, tables_dir)
-                   .select("vcid", F.explode(F.array_distinct("hotels")).alias("hotel"))
-                   .groupBy("vcid", "hotel")
-                   .agg(F.lit(0).cast("bigint").alias("impressions"),
-                        F.lit(0).cast("bigint").alias("searches"),
-                        F.count(F.lit(1)).alias("sessions")))
-    return (per_page.unionByName(per_session)
-            .groupBy("vcid", "hotel")
-            .agg(F.sum("impressions").cast("bigint").alias("impressions"),
-                 F.sum("searches").cast("bigint").alias("searches"),
-                 F.sum("sessions").cast("bigint").alias("sessions")))
+    repeats = F.filter("ranks", lambda hotel, at: ~F.coalesce(F.array_position("ranks", hotel) == at + 1, F.lit(False)))
+    sessions = session_pages(spark, tables_dir, extra=(F.flatten(F.collect_list(repeats)).alias("repeats"),))
+    entry = lambda first, repeat: lambda hotel: F.struct(hotel.alias("hotel"), F.lit(first).alias("session"), F.lit(repeat).alias("repeat"))
+    shown = F.concat(F.transform("hotels", entry(0, 0)), F.transform(F.array_distinct("hotels"), entry(1, 0)), F.transform("repeats", entry(0, 1)))
+    is_impression = (F.col("shown.session") == 0) & (F.col("shown.repeat") == 0)
+    return (sessions.select("vcid", F.explode(shown).alias("shown")).groupBy("vcid", "shown.hotel")
+            .agg(F.count(F.when(is_impression, 1)).alias("impressions"),
+                 (F.count(F.when(is_impression, 1)) - F.sum("shown.repeat")).alias("searches"),
+                 F.sum("shown.session").cast("bigint").alias("sessions")))
 
 
 def hotel_rank_position(spark: SparkSession, tables_dir: str) -> DataFrame:
