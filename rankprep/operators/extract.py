@@ -66,8 +66,12 @@ def search_rows(search_log: DataFrame, scope: Scope = ALL, offset: str = LOCAL_O
 
 
 def extract_searches(search_log: DataFrame, scope: Scope = ALL, offset: str = LOCAL_OFFSET) -> DataFrame:
-    """The flat searches table: one row per kept ``search_id``."""
-    return search_rows(search_log, scope, offset).distinct()
+    """The flat searches table: one row per kept ``search_id``.
+
+    Rows are shuffled by id before copies are dropped. Otherwise each task that reads the log would first hold all
+    its wide rows in memory to look for copies, and a small file unfolds to very many rows.
+    """
+    return search_rows(search_log, scope, offset).repartition("search_id").distinct()
 
 
 DETAIL_COLUMNS = ["view_id", "detailTime", "vcid", "flavour", "checkIn", "checkOut", "pax",
