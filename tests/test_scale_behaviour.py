@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from rankprep.plans.bookings import BOOKING_LEDGER_SQL, booking_ledger
 from rankprep.operators.sessions import DEFAULT_CHUNK_MS, chunk_windows, session_ids
+from rankprep.plans import searches
+from rankprep.streaming import jobs
 from tests.oracle import assert_same
 from tests.test_properties import brute_force
 
@@ -54,3 +56,20 @@ def test_one_hot_context_is_spread_over_tasks_and_stays_exact(spark):
            for r in session_ids(df, context=["vcid"]).collect()}
     expected = brute_force({i: (c, t, p, r) for i, c, t, p, r in rows}, 30 * 60 * 1000)
     assert got == expected
+
+
+def test_extracted_searches_are_shuffled_before_copies_are_dropped(spark, small_tables):
+    plan = searches.searches(spark, small_tables)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(search_id") == 1 and "HashAggregate" not in plan[plan.index("Exchange"):]
+
+
+def test_streamed_extracts_are_shuffled_once(spark, tmp_path, monkeypatch):
+    plans, write = [], jobs.write_partitioned
+    def noted(rows, path, partition_by, gathered=False):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        write(rows, path, partition_by, gathered)
+        assert gathered
+    monkeypatch.setattr(jobs, "write_partitioned", noted)
+    rows = spark.createDataFrame([(i % 50, i % 50 % 3) for i in range(100)], "id long, day int")
+    jobs._add_new_rows(rows, 0, str(tmp_path / "out"), "id", "day")
+    assert plans[0].count("Exchange") == 1 and spark.read.parquet(str(tmp_path / "out")).count() == 50
