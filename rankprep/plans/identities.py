@@ -44,3 +44,17 @@ def visitor_identities(spark: SparkSession, tables_dir: str) -> DataFrame:
     parts = [read_table(spark, tables_dir, name).select(*[F.col(c).cast("string").alias(kind) for kind, c in zip(("tracking", "user", "email"), columns)])
              for name, columns in SOURCES.items()]
     return linked_identities(parts[0].unionByName(parts[1]).unionByName(parts[2]))
+
+
+VISITOR_IDENTITIES_SQL = """
+WITH RECURSIVE logged AS (
+  SELECT inputData.trackingId AS t, inputData.userId AS u, inputData.email AS e FROM search_log
+  UNION SELECT detailsDataLog.trackingID, detailsDataLog.userId, detailsDataLog.email FROM detail_log
+  UNION SELECT tid, uid, email FROM hotel_bookings),
+named AS (SELECT DISTINCT list_filter([CASE WHEN trim(t) <> '' THEN 'tracking:' || t END, CASE WHEN trim(u) <> '' THEN 'user:' || u END,
+                                       CASE WHEN trim(e) <> '' THEN 'email:' || lower(trim(e)) END], lambda i: i IS NOT NULL) AS ids FROM logged),
+links AS (SELECT DISTINCT a, b FROM (SELECT ids[1] AS a, unnest(ids) AS b FROM named) UNION SELECT DISTINCT b, a FROM (SELECT ids[1] AS a, unnest(ids) AS b FROM named)),
+reached AS (SELECT a AS node, a AS least FROM links UNION SELECT b, least FROM reached JOIN links ON a = node WHERE least < b),
+people AS (SELECT node, min(least) AS person FROM reached GROUP BY node)
+SELECT node AS identifier, person, count(*) OVER (PARTITION BY person) AS identifiers FROM people
+"""
