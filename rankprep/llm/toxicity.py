@@ -87,9 +87,9 @@ def fit_ftrl(examples: list[tuple[np.ndarray, int]], rate: float = 2.0, smoothin
             root = np.sqrt(squares[at])
             squares[at] += error * error
             gradient_sums[at] += error - (np.sqrt(squares[at]) - root) / rate * now
-    final = weights(np.arange(size))
-    places = np.flatnonzero(final[:-1])
-    return ToxicityModel(places, final[places].astype(np.float32), float(final[-1]))
+    # Few features have earned a weight, so only theirs are worked out.
+    places = np.flatnonzero((gradient_sums[:-1] > l1) | (gradient_sums[:-1] < -l1))
+    return ToxicityModel(places, weights(places).astype(np.float32), float(weights(np.array([size - 1]))[0]))
 
 
 def calibrated(model: ToxicityModel, examples: list[tuple[np.ndarray, int]]) -> ToxicityModel:
@@ -131,8 +131,9 @@ def fit_toxicity(labelled: DataFrame, most_rows: int = 15_000) -> ToxicityModel:
                                   names=["place", "features", "toxic"])
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        examples = [(np.frombuffer(found, "<i4"), label) for batch in batches
-                    for found, label in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())]
+        # The features are read where Arrow holds them, without a copy.
+        examples = [(np.frombuffer(found.as_buffer(), "<i4"), label) for batch in batches
+                    for found, label in zip(batch.column(1), batch.column(2).to_pylist())]
         model = calibrated(fit_ftrl([e for i, e in enumerate(examples) if i % 4]), examples[::4])
         yield pa.record_batch([[model.places.astype("<i4").tobytes()], [model.weights.astype("<f4").tobytes()],
                                [model.intercept]], names=["places", "weights", "intercept"])

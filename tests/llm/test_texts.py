@@ -1,6 +1,8 @@
 import random
 import re
+import tracemalloc
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from rankprep.llm.chat_format import conversation_digests, format_conversation, format_conversations, read_turns
@@ -8,7 +10,7 @@ from rankprep.llm.chat_parts import CONTROLS, escape, unescape
 from rankprep.llm.personal_data import masked_documents, with_spans
 from rankprep.llm.token_counts import commit_changes, count_tokens, deleted, inserted, revised, token_totals
 from rankprep.llm.tokens import tokenizer_file
-from rankprep.llm.toxicity import fit_toxicity, with_toxicity
+from rankprep.llm.toxicity import FEATURE_BITS, fit_ftrl, fit_toxicity, with_toxicity
 from rankprep.runtime import fresh_dir
 from tests.llm.rows import documents
 
@@ -73,6 +75,18 @@ def test_toxicity_learns_marked_words(spark):
     assert with_toxicity(frame.limit(0), fit_toxicity(frame.limit(0))).count() == 0
 
 
+def test_learning_holds_little_more_than_its_two_tables():
+    examples = [(np.array([i % 2, 7], np.int32), i % 2) for i in range(100)]
+    tracemalloc.start()
+    try:
+        model = fit_ftrl(examples)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 3 * 8 << FEATURE_BITS
+    assert set(model.places.tolist()) <= {0, 1, 7} and model.weights[model.places == 1] > 0
+
+
 def test_escaping_is_reversible_and_hides_controls():
     random.seed(6)
     parts = ["<", "|", ">", "\\", "s", "/", "[", "INST]", "<|end|>", "</s>", "[/INST]", "\n", "<<SYS>>"]
