@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from rankprep.functions.id_lists import packed_ids, unpacked_ids
 from rankprep.plans.bookings import BOOKING_LEDGER_SQL, booking_ledger
 from rankprep.operators.sessions import DEFAULT_CHUNK_MS, chunk_windows, session_ids
 from rankprep.plans import searches
@@ -73,3 +74,13 @@ def test_streamed_extracts_are_shuffled_once(spark, tmp_path, monkeypatch):
     rows = spark.createDataFrame([(i % 50, i % 50 % 3) for i in range(100)], "id long, day int")
     jobs._add_new_rows(rows, 0, str(tmp_path / "out"), "id", "day")
     assert plans[0].count("Exchange") == 1 and spark.read.parquet(str(tmp_path / "out")).count() == 50
+
+
+def test_plain_decimal_ids_are_shuffled_as_numbers_and_all_ids_come_back(spark):
+    plain = [["310091371463666638", "-5"], [None, "7"], []]
+    other = [["012"], ["a", "1"], [" 1"], ["9" * 20], ["+3"], ["-0"], ["1.0"], [""], None]
+    lists = spark.createDataFrame(list(enumerate(plain + other)), "place int, ids array<string>").repartition(2)
+    packed = lists.select("place", "ids", packed_ids(F.col("ids")).alias("packed"))
+    rows = packed.select("*", unpacked_ids(F.col("packed")).alias("back")).orderBy("place").collect()
+    assert [r.back for r in rows] == plain + other
+    assert [r.packed.numbers is not None for r in rows] == [True] * len(plain) + [False] * len(other)
