@@ -8,6 +8,7 @@ from rankprep.functions.id_lists import packed_ids, unpacked_ids
 from rankprep.plans.bookings import BOOKING_LEDGER_SQL, booking_ledger
 from rankprep.operators.sessions import DEFAULT_CHUNK_MS, chunk_windows, session_ids
 from rankprep.plans import searches
+from rankprep.plans.sinks import grouped_by_partition
 from rankprep.streaming import jobs
 from tests.oracle import assert_same
 from tests.test_properties import brute_force
@@ -84,3 +85,11 @@ def test_plain_decimal_ids_are_shuffled_as_numbers_and_all_ids_come_back(spark):
     rows = packed.select("*", unpacked_ids(F.col("packed")).alias("back")).orderBy("place").collect()
     assert [r.back for r in rows] == plain + other
     assert [r.packed.numbers is not None for r in rows] == [True] * len(plain) + [False] * len(other)
+
+
+def test_grouping_rows_for_a_write_packs_hotel_lists_and_changes_nothing(spark):
+    rows = spark.createDataFrame([(1, ["310091371463666638"], ["a"]), (1, ["012", None], None), (2, None, ["7"])], "day int, hotels array<string>, filters array<string>")
+    grouped = grouped_by_partition(rows, ["day"])
+    assert grouped.dtypes == rows.dtypes and sorted(grouped.collect(), key=str) == sorted(rows.collect(), key=str)
+    assert "numbers" in plan_of(grouped)
+    assert grouped_by_partition(rows.select("day"), ["day"]).count() == 3
